@@ -43,3 +43,30 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
         if name.endswith(".parquet") and not hidden:
             out.append((st.getPath().toString(), int(st.getLen())))
     return sorted(out)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Whole content of a small UTF-8 file."""
+    p, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file; fails if it exists. Written beside its
+    final name and renamed into place, so readers never see half a file."""
+    p, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.inprogress")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not publish {path}")

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.sinks import fs
 
+MANIFEST_FILE = "manifest"
 SYMLINK_TABLE_DDL = """CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns})
 ROW FORMAT SERDE 'org.apache.hadoop.hive.ql.io.parquet.serde.ParquetHiveSerDe'
 STORED AS INPUTFORMAT 'org.apache.hadoop.hive.ql.io.SymlinkTextInputFormat'
@@ -84,8 +85,8 @@ class ManifestTable:
         loc = self.manifest_location()
         if loc is None:
             return []
-        rows = self.spark.read.text(loc).collect()
-        return sorted({r["value"] for r in rows if r["value"]})
+        text = fs.read_text(self.spark, f"{loc}/{MANIFEST_FILE}")
+        return sorted({line for line in text.splitlines() if line})
 
     def exists(self) -> bool:
         return self.latest_version() is not None
@@ -113,14 +114,17 @@ class ManifestTable:
 
     # -- writing ----------------------------------------------------------
     def publish(self, files: list[str]) -> bool:
-        """Write a new manifest version if the file set changed."""
+        """Write a new manifest version if the file set changed.
+
+        The manifest is a small list of paths, written from the driver as
+        one text file (file metadata, like Spark's own sink logs).
+        """
         wanted = sorted(set(files))
         if self.exists() and wanted == self.live_files():
             return False
         nxt = (self.latest_version() or 0) + 1
-        rows = [(p,) for p in wanted]
-        (self.spark.createDataFrame(rows, "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.manifest_root}/v={nxt:08d}"))
+        body = "".join(f"{p}\n" for p in wanted)
+        fs.write_text(self.spark, f"{self.manifest_root}/v={nxt:08d}/{MANIFEST_FILE}", body)
         return True
 
     def batch_folder(self, batch_id: int) -> str:
@@ -132,7 +136,18 @@ class ManifestTable:
         if not fs.exists(self.spark, f"{folder}/_SUCCESS"):
             df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
               .write.mode("append").parquet(folder)
-        return [p for p, _ in fs.data_files(self.spark, folder)]
+        return self.batch_files(batch_id)
+
+    def batch_files(self, batch_id: int) -> list[str]:
+        """Committed data files of a batch folder."""
+        return [p for p, _ in fs.data_files(self.spark, self.batch_folder(batch_id))]
+
+    def batch_rows(self, batch_id: int) -> DataFrame:
+        """Rows a batch wrote (empty if it wrote none)."""
+        files = self.batch_files(batch_id)
+        if not files:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*files)
 
     def append_batch(self, df: DataFrame, batch_id: int) -> None:
         """Append a batch's rows and publish them with the existing files."""

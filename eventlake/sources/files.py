@@ -34,9 +34,10 @@ def json_lines_stream_scan(spark: SparkSession, path: str,
     Files are read as text and each line is parsed under the declared
     four-field schema (see :func:`parse_user_event_lines`), so malformed
     lines become NULL rows instead of failing or splitting. Carries the
-    file's path and landing (modification) time.
+    file's path and landing (modification) time. Files are found
+    recursively under ``path``; folder names are not parsed as columns.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.text(path).select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +23,7 @@ class RunResult:
     batches: int
     input_rows: int
     batch_ids: tuple[int, ...]
+    state_rows_updated: int = 0
 
 
 def resume_from_checkpoint(writer: DataStreamWriter, path: str) -> DataStreamWriter:
@@ -37,14 +39,24 @@ def run_available(writer: DataStreamWriter, checkpoint: str | None = None) -> Ru
     return await_run(query)
 
 
+class RunFailed(RuntimeError):
+    """A streaming run stopped with an error; its checkpoint is unchanged
+    past the last committed batch, so the next run retries from there."""
+
+
 def await_run(query: StreamingQuery) -> RunResult:
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as exc:
+        raise RunFailed(str(exc)) from exc
     error = query.exception()
     if error is not None:
-        raise RuntimeError(f"streaming run failed: {error}")
+        raise RunFailed(str(error))
     progress = [p for p in query.recentProgress if p.get("numInputRows") is not None]
     batch_ids = tuple(sorted({int(p["batchId"]) for p in progress if p["numInputRows"] > 0}))
-    return RunResult(len(batch_ids), sum(int(p["numInputRows"]) for p in progress), batch_ids)
+    updated = sum(int(op["numRowsUpdated"]) for p in progress for op in p["stateOperators"])
+    return RunResult(len(batch_ids), sum(int(p["numInputRows"]) for p in progress), batch_ids,
+                     updated)
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None]) -> DataStreamWriter:
