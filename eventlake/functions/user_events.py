@@ -27,8 +27,12 @@ def parse_event_time(text: Column) -> Column:
 
 def parse_user_event_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``is_object`` and the four typed event fields parsed from ``line``."""
-    parsed = F.from_json(F.col(line), USER_EVENT_JSON_SCHEMA)
-    is_object = F.coalesce(F.json_object_keys(F.col(line)).isNotNull(), F.lit(False))
+    text = F.col(line)
+    parsed = F.from_json(text, USER_EVENT_JSON_SCHEMA)
+    # The JSON functions stop after the first value; wrapping the line in an
+    # array makes anything after it (e.g. "{}}") a parse error.
+    single_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_object = F.coalesce(F.json_object_keys(text).isNotNull() & single_value, F.lit(False))
     return (lines
             .withColumn("is_object", is_object)
             .withColumn("_j", F.when(F.col("is_object"), parsed))

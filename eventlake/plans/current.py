@@ -30,7 +30,7 @@ from eventlake.operators.ranking import latest_per_key
 from eventlake.operators.upsert import guarded_upsert, upsert
 from eventlake.session import use_utc
 from eventlake.sinks import fs
-from eventlake.sinks.tables import ManifestTable
+from eventlake.sinks.tables import ManifestTable, consume
 from eventlake.sources.files import json_lines_stream_scan
 from eventlake.streaming.runner import RunResult, for_each_batch, run_available
 
@@ -100,8 +100,9 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        snapshot = table.batch_folder(batch_id)
-        if not fs.exists(session, f"{snapshot}/_SUCCESS"):
+        if table.is_committed(batch_id):
+            consume(batch)
+        else:
             winners = batch_winners(batch).persist()
             target = table.read()
             audit_folder = f"{audit_root}/batch={batch_id}"

@@ -24,6 +24,7 @@ from eventlake.plans.capture import capture_tables, staging_schema
 from eventlake.plans.topic_events import REPORT_SUBJECT, REPORT_TOPIC
 from eventlake.session import new_work_dir, use_utc
 from eventlake.sinks import fs
+from eventlake.sinks.tables import consume
 from eventlake.sources.files import parquet_stream_scan
 from eventlake.sources.tables import read_table
 from eventlake.streaming.runner import RunResult, for_each_batch, run_available
@@ -82,7 +83,9 @@ def run_report(spark: SparkSession, staging: str, out_dir: str, checkpoint: str,
         session = changed.sparkSession
         changed = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         folder = f"{out_dir}/changelog/batch_id={batch_id}"
-        if not fs.exists(session, f"{folder}/_SUCCESS"):
+        if fs.exists(session, f"{folder}/_SUCCESS"):
+            consume(changed)
+        else:
             changed.write.mode("append").parquet(folder)
         if message_schemas is None:
             return

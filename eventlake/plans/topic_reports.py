@@ -260,3 +260,120 @@ def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per product and submission channel, channel text kept exactly."""
     ev = _decoded_events(spark, tables_dir)
     return ev.groupBy("product_code", "channel").agg(F.count(F.lit(1)).alias("n_events"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views named after them) stating what some
+# of the reports above return; the tests compare each report with it.
+
+
+def _duck_header(name: str) -> str:
+    """DuckDB text of the first header keyed ``name``."""
+    return f"decode(list_filter(headers, lambda h: h.key = '{name}')[1].value)"
+
+
+_DUCK_ISO = (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})")
+
+
+def _duck_instant(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '{_DUCK_ISO}') "
+            f"THEN TRY_CAST({text} AS TIMESTAMPTZ) END")
+
+
+UNFRAMED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN octet_length(value) >= 1 THEN ('0x' || substr(hex(value), 1, 2))::INTEGER END AS magic,
+       CASE WHEN octet_length(value) >= 5 THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id,
+       CASE WHEN octet_length(value) >= 5 THEN substr(hex(value), 11) END AS body_hex
+FROM topic_records
+"""
+
+NAMED_ENVELOPE_SQL = f"""
+WITH t AS (
+  SELECT topic, "partition", "offset",
+         {', '.join(f'{_duck_header(a)} AS "{a}"' for a in ENVELOPE_ATTRIBUTES if a != 'time')},
+         {_duck_instant(_duck_header('time'))} AS "time"
+  FROM topic_records WHERE topic = 'filing.transmitted')
+SELECT topic, "partition", "offset", {', '.join(f'"{a}"' for a in ENVELOPE_ATTRIBUTES)},
+       CAST(timezone('UTC', "time") AS DATE) AS "date"
+FROM t
+"""
+
+POSITIONAL_ENVELOPE_SQL = f"""
+SELECT topic, "partition", "offset", {_duck_header('specversion')} AS specversion,
+       {', '.join(f'decode(headers[{i + 1}].value) AS "{"time_text" if a == "time" else a}"'
+                  + (f', {_duck_instant(f"decode(headers[{i + 1}].value)")} AS "time"'
+                     if a == "time" else '')
+                  for i, a in enumerate(ENVELOPE_ATTRIBUTES) if i > 0)}
+FROM topic_records WHERE topic = 'filing.transmitted'
+"""
+
+HEADER_HEX_SQL = """
+SELECT topic, "partition", "offset",
+       hex(list_filter(headers, lambda h: h.key = 'specversion')[1].value) AS spec_hex,
+       hex(list_filter(headers, lambda h: h.key = 'id')[1].value) AS id_hex
+FROM topic_records
+"""
+
+SCHEMA_ID_MIX_SQL = """
+SELECT topic,
+       CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+            THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id,
+       count(*) AS n_records, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM topic_records GROUP BY ALL
+"""
+
+PARTITION_REDELIVERY_SQL = f"""
+WITH r AS (SELECT topic, "partition", {_duck_header('id')} AS id FROM topic_records)
+SELECT topic, "partition", count(*) AS n_records,
+       count(*) FILTER (WHERE id IS NULL) AS n_null_id,
+       count(DISTINCT id) AS n_distinct_ids,
+       count(*) - count(*) FILTER (WHERE id IS NULL) - count(DISTINCT id) AS n_redelivered
+FROM r GROUP BY ALL
+"""
+
+REPEATED_IDS_SQL = f"""
+WITH r AS (SELECT topic, "partition", "offset", "timestamp", {_duck_header('id')} AS id
+           FROM topic_records)
+SELECT topic, id, count(*) AS n_deliveries, count(DISTINCT "partition") AS n_partitions,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset
+FROM r WHERE id IS NOT NULL GROUP BY topic, id HAVING count(*) >= 2
+"""
+
+MISSING_OFFSETS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end,
+       nxt - "offset" - 1 AS n_missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
+PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") + 1 AS next_offset, count(*) AS n_records, max("timestamp") AS max_ts
+FROM topic_records GROUP BY ALL
+"""
+
+_DUCK_EVENTS = f"""
+WITH r AS (
+  SELECT "timestamp", "partition", "offset", {_duck_header('id')} AS id,
+         {_duck_header('time')} AS time_text, {_duck_header('type')} AS "type"
+  FROM topic_records WHERE topic = 'filing.transmitted'),
+e AS (SELECT * FROM r WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") = 1),
+ev AS (SELECT *, {_duck_instant('time_text')} AS "time" FROM e)
+"""
+
+EVENTS_BY_DATE_TYPE_SQL = _DUCK_EVENTS + """
+SELECT CAST(timezone('UTC', "time") AS DATE) AS "date", "type", count(*) AS n_events
+FROM ev GROUP BY ALL
+"""
+
+LATE_EVENTS_BY_ARRIVAL_SQL = _DUCK_EVENTS + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date, count(*) AS n_events,
+       count(*) FILTER (WHERE "time" IS NULL) AS n_untimed,
+       count(*) FILTER (WHERE epoch_us("timestamp") - epoch_us("time") > 86400000000) AS n_late,
+       max((epoch_us("timestamp") - epoch_us("time")) / 3600000000.0) AS max_late_hours
+FROM ev GROUP BY ALL
+"""

@@ -41,6 +41,7 @@ def changelog_sink(stream: DataFrame, target: str, checkpoint: str) -> DataStrea
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = f"{base}/batch_id={batch_id}"
         if fs.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            batch.write.format("noop").mode("overwrite").save()
             return
         batch.write.mode("append").parquet(folder)
 

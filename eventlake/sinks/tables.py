@@ -58,6 +58,11 @@ def table_append_sink(stream: DataFrame, table: str, checkpoint: str,
             .trigger(availableNow=True).toTable(table))
 
 
+def consume(df: DataFrame) -> None:
+    """Run a DataFrame to the end without writing anything."""
+    df.write.format("noop").mode("overwrite").save()
+
+
 class ManifestTable:
     """A Parquet table whose live files are listed by a versioned manifest."""
 
@@ -130,12 +135,20 @@ class ManifestTable:
     def batch_folder(self, batch_id: int) -> str:
         return f"{self.root}/data/batch={batch_id}"
 
+    def is_committed(self, batch_id: int) -> bool:
+        return fs.exists(self.spark, f"{self.batch_folder(batch_id)}/_SUCCESS")
+
     def write_batch(self, df: DataFrame, batch_id: int) -> list[str]:
-        """Write a micro-batch's rows once; a replay returns the committed files."""
-        folder = self.batch_folder(batch_id)
-        if not fs.exists(self.spark, f"{folder}/_SUCCESS"):
+        """Write a micro-batch's rows once; a replay returns the committed files.
+
+        A replayed batch is still consumed (a ``noop`` write), so the stateful
+        operators feeding it commit their state for the batch.
+        """
+        if self.is_committed(batch_id):
+            consume(df)
+        else:
             df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
-              .write.mode("append").parquet(folder)
+              .write.mode("append").parquet(self.batch_folder(batch_id))
         return self.batch_files(batch_id)
 
     def batch_files(self, batch_id: int) -> list[str]:
