@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(avro)
 
 # Upper bound on schema versions read for one subject.
 MAX_SUBJECT_VERSIONS = 10_000
+# Distinct payloads remembered per Arrow batch while decoding.
+MEMO_LIMIT = 50_000
 
 
 @dataclass(frozen=True)
@@ -93,27 +95,31 @@ def payload_decoder(schemas: SubjectSchemas):
                 readers[sid] = compile_reader(text, reader)
             except schema_error:
                 readers[sid] = None
+        # Bodies repeat heavily (a few field combinations), so each distinct
+        # value in a batch is decoded once.
+        memo: dict[bytes, tuple[bool, object]] = {None: (True, None)}
         ok: list[bool] = []
         out: list = []
         for v in values:
-            if v is None:
-                ok.append(True)
-                out.append(None)
-                continue
-            read = readers.get(int.from_bytes(v[1:5], "big")) if len(v) >= 5 and v[0] == 0 else None
-            if read is None:
-                ok.append(False)
-                out.append(None)
-                continue
-            try:
-                out.append(decode_exact(read, v, 5))
-                ok.append(True)
-            except decode_error:
-                ok.append(False)
-                out.append(None)
+            hit = memo.get(v)
+            if hit is None:
+                read = readers.get(int.from_bytes(v[1:5], "big")) \
+                    if len(v) >= 5 and v[0] == 0 else None
+                hit = (False, None)
+                if read is not None:
+                    try:
+                        hit = (True, decode_exact(read, v, 5))
+                    except decode_error:
+                        pass
+                if len(memo) < MEMO_LIMIT:
+                    memo[v] = hit
+            ok.append(hit[0])
+            out.append(hit[1])
         return pd.DataFrame({"decoded": ok, "payload": out})
 
-    return decode
+    # Evaluated once per row: without this Catalyst may copy the call into
+    # both a filter and the projection above it.
+    return decode.asNondeterministic()
 
 
 def decode_payloads(records: DataFrame, schemas: SubjectSchemas,

@@ -78,29 +78,40 @@ def header_lookup_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def envelope_problems(recs: DataFrame, schemas) -> DataFrame:
-    """Main-topic records with a sorted list of every envelope/payload problem."""
+    """Main-topic records with a sorted list of every envelope/payload problem.
+
+    Set logic uses native array functions (``array_except``,
+    ``array_intersect``); the per-element lambdas for repeated keys only run
+    on the rare rows whose key list has duplicates.
+    """
     expected = F.array(*[F.lit(k) for k in ENVELOPE_ATTRIBUTES])
     keys = F.coalesce(F.col("headers.key"), F.array().cast("array<string>"))
-    present_in_order = F.array_distinct(F.filter(keys, lambda k: F.array_contains(expected, k)))
-    expected_present = F.filter(expected, lambda k: F.array_contains(keys, k))
-    time_present = F.array_contains(keys, F.lit("time"))
+    missing = F.array_except(expected, keys)
+    repeats = F.array_distinct(F.filter(
+        F.transform(F.sequence(F.lit(1), F.size(keys)),
+                    lambda i: F.when(F.array_position(keys, F.element_at(keys, i)) < i,
+                                     F.element_at(keys, i))),
+        lambda k: k.isNotNull()))
+    has_repeats = F.size(keys) != F.size(F.array_distinct(keys))
+    none = F.array().cast("array<string>")
+
+    def prefixed(prefix, arr):
+        return F.transform(arr, lambda k: F.concat(F.lit(prefix), k))
+
     codes = F.concat(
-        F.when(F.coalesce(F.size("headers"), F.lit(0)) <= 0, F.array(F.lit("no_headers")))
-        .otherwise(F.array()),
-        F.transform(F.filter(expected, lambda k: ~F.array_contains(keys, k)),
-                    lambda k: F.concat(F.lit("missing:"), k)),
-        F.transform(F.array_distinct(F.filter(
-            keys, lambda k: F.size(F.filter(keys, lambda x: x == k)) > 1)),
-            lambda k: F.concat(F.lit("repeated:"), k)),
-        F.when(present_in_order != expected_present, F.array(F.lit("out_of_order")))
-        .otherwise(F.array()),
-        F.when(time_present & parse_instant(header_text("headers", "time")).isNull(),
-               F.array(F.lit("bad_time"))).otherwise(F.array()),
-        F.when(F.col("value").isNull(), F.array(F.lit("null_value"))).otherwise(F.array()),
-        F.when(~F.col("decoded"), F.array(F.lit("undecodable"))).otherwise(F.array()),
+        F.when(F.size(keys) == 0, F.array(F.lit("no_headers"))).otherwise(none),
+        F.when(F.size(missing) > 0, prefixed("missing:", missing)).otherwise(none),
+        F.when(has_repeats, prefixed("repeated:", repeats)).otherwise(none),
+        F.when(F.array_intersect(keys, expected) != F.array_intersect(expected, keys),
+               F.array(F.lit("out_of_order"))).otherwise(none),
+        F.when(F.array_contains(keys, F.lit("time"))
+               & parse_instant(header_text("headers", "time")).isNull(),
+               F.array(F.lit("bad_time"))).otherwise(none),
+        F.when(F.col("value").isNull(), F.array(F.lit("null_value"))).otherwise(none),
+        F.when(~F.col("decoded"), F.array(F.lit("undecodable"))).otherwise(none),
     )
     decoded = decode_frames(main_topic(recs), schemas).drop("payload")
-    return (decoded.withColumn("problems", F.array_sort(F.array_distinct(codes)))
+    return (decoded.withColumn("problems", F.sort_array(F.array_distinct(codes)))
             .where(F.size("problems") > 0)
             .drop("decoded"))
 
