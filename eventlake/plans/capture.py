@@ -17,7 +17,7 @@ from eventlake.functions.envelope import ENVELOPE_ATTRIBUTES, flatten_envelope
 from eventlake.functions.payloads import SubjectSchemas, decode_payloads
 from eventlake.operators.dedup import stream_dedup
 from eventlake.plans.topic_events import MAIN_TOPIC, event_schemas
-from eventlake.session import new_work_dir, use_utc
+from eventlake.session import new_work_dir, use_streaming_defaults
 from eventlake.sinks.files import partitioned_parquet_sink
 from eventlake.sources.topic import topic_scan
 from eventlake.streaming.runner import RunResult, run_available
@@ -55,7 +55,7 @@ def run_capture(spark: SparkSession, records: DataFrame, schemas: SubjectSchemas
     The result's ``state_rows_updated`` counts the ids first seen in this
     run, which is the number of staging rows it wrote.
     """
-    use_utc(spark)
+    use_streaming_defaults(spark)
     writer = partitioned_parquet_sink(capture_stream(records, schemas), staging, ["date"], checkpoint)
     return run_available(writer)
 

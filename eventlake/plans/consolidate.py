@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.plans.capture import capture_tables, read_zone, staging_schema
-from eventlake.session import new_work_dir, use_utc
+from eventlake.session import new_work_dir, use_streaming_defaults
 from eventlake.sinks.files import partitioned_parquet_sink
 from eventlake.sources.files import parquet_stream_scan
 from eventlake.streaming.runner import RunResult, run_available
@@ -34,7 +34,7 @@ def run_consolidate(spark: SparkSession, staging: str, curated: str, checkpoint:
                     schema: T.StructType | None = None,
                     files_per_date: int = FILES_PER_DATE) -> RunResult:
     """One consolidation run over the staging files not yet copied."""
-    use_utc(spark)
+    use_streaming_defaults(spark)
     stream = consolidate_stream(parquet_stream_scan(spark, staging, schema), files_per_date)
     return run_available(partitioned_parquet_sink(stream, curated, ["date"], checkpoint))
 

@@ -28,7 +28,7 @@ from eventlake.functions.user_events import USER_EVENT_FIELDS
 from eventlake.operators.dedup import stream_dedup
 from eventlake.operators.ranking import latest_per_key
 from eventlake.operators.upsert import guarded_upsert, upsert
-from eventlake.session import use_utc
+from eventlake.session import use_streaming_defaults
 from eventlake.sinks import fs
 from eventlake.sinks.tables import ManifestTable, consume
 from eventlake.sources.files import json_lines_stream_scan
@@ -88,7 +88,7 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
     ``on_batch_written(batch_id)`` is called after a batch's table write,
     before its progress is committed (an observation point for operators).
     """
-    use_utc(spark)
+    use_streaming_defaults(spark)
     table = current_table(spark, root, guarded)
     if not table.exists():
         start = initial if initial is not None else spark.createDataFrame([], table.schema)

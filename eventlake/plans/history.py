@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from eventlake.functions.user_events import USER_EVENT_FIELDS
 from eventlake.operators.dedup import stream_dedup
-from eventlake.session import use_utc
+from eventlake.session import use_streaming_defaults
 from eventlake.sinks.tables import ManifestTable
 from eventlake.sources.files import json_lines_stream_scan
 from eventlake.streaming.runner import RunResult, for_each_batch, run_available
@@ -33,7 +33,7 @@ def history_table(spark: SparkSession, root: str) -> ManifestTable:
 
 def run_history(spark: SparkSession, landing: str, root: str, checkpoint: str) -> RunResult:
     """One history run over the files landed since the last run."""
-    use_utc(spark)
+    use_streaming_defaults(spark)
     table = history_table(spark, root)
     if not table.exists():
         table.publish([])

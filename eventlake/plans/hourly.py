@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.operators.aggregates import outcome_counts
-from eventlake.session import use_utc
+from eventlake.session import use_streaming_defaults
 from eventlake.sources.files import parquet_stream_scan
 from eventlake.streaming.runner import RunResult, run_available
 
@@ -34,7 +34,7 @@ def hourly_counts_stream(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataF
 def run_hourly_counts(spark: SparkSession, staging: str, out: str, checkpoint: str,
                       schema: T.StructType | None = None, delay: str = DEFAULT_DELAY) -> RunResult:
     """One run: new staging files -> closed hourly windows appended to ``out``."""
-    use_utc(spark)
+    use_streaming_defaults(spark)
     stream = hourly_counts_stream(parquet_stream_scan(spark, staging, schema), delay)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))

@@ -22,7 +22,7 @@ from eventlake.operators.aggregates import outcome_counts
 from eventlake.operators.ranking import latest_per_key
 from eventlake.plans.capture import capture_tables, staging_schema
 from eventlake.plans.topic_events import REPORT_SUBJECT, REPORT_TOPIC
-from eventlake.session import new_work_dir, use_utc
+from eventlake.session import new_work_dir, use_streaming_defaults
 from eventlake.sinks import fs
 from eventlake.sinks.tables import consume
 from eventlake.sources.files import parquet_stream_scan
@@ -75,7 +75,7 @@ def run_report(spark: SparkSession, staging: str, out_dir: str, checkpoint: str,
     ``out_dir/messages/batch_id=<n>``. A replayed batch whose output is
     already committed is not written again.
     """
-    use_utc(spark)
+    use_streaming_defaults(spark)
     totals = running_counts(parquet_stream_scan(spark, staging, schema), keys)
     key_names = list(keys)
 

@@ -38,3 +38,22 @@ def new_work_dir(spark: SparkSession, name: str, work_dir: str | None = None) ->
     """A fresh, unique folder under the work root for one job invocation."""
     base = (work_dir or work_root(spark)).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_streaming_defaults(spark: SparkSession) -> None:
+    """UTC, plus RocksDB state for stateful jobs unless the session chose.
+
+    De-duplication and running totals keep state for the life of a
+    checkpoint; RocksDB holds it off-heap and checkpoints changes
+    incrementally. Spark records the provider in each checkpoint, so
+    existing checkpoints keep the provider they were created with.
+    """
+    use_utc(spark)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true")
