@@ -149,3 +149,28 @@ def transmission_report_by_company(spark: SparkSession, tables_dir: str,
     root = new_work_dir(spark, "report-company", work_dir)
     report_tables(spark, tables_dir, root, keys={"company_code": COMPANY_PATH}, messages=False)
     return latest_totals(read_changelog(spark, f"{root}/report"), ["company_code"])
+
+
+def report_message_round_trip(spark: SparkSession, tables_dir: str,
+                              work_dir: str | None = None) -> DataFrame:
+    """Published report messages decoded again and checked against the totals.
+
+    Each message is unframed and decoded with the registered schema its
+    frame names, then compared with the changelog row it was built from.
+    """
+    from eventlake.functions.frames import frame_schema_id
+    from eventlake.functions.payloads import decode_payloads
+
+    root = new_work_dir(spark, "report-round-trip", work_dir)
+    report_tables(spark, tables_dir, root)
+    schemas = subject_schemas(read_table(spark, tables_dir, "schema_versions"), REPORT_SUBJECT)
+    msgs = decode_payloads(spark.read.parquet(f"{root}/report/messages"), schemas)
+    totals = read_changelog(spark, f"{root}/report").where(F.col("product_code").isNotNull())
+    joined = msgs.join(totals, on=["batch_id", "product_code"], how="full_outer")
+    same = F.lit(True)
+    for c in ("product_code", "n_events", "n_success", "n_error"):
+        same = same & F.coalesce(F.col(f"payload.data.{c}") == F.col(c), F.lit(False))
+    return joined.select(
+        "batch_id", "product_code", frame_schema_id("value").alias("schema_id"),
+        F.coalesce(F.col("decoded"), F.lit(False)).alias("decoded"),
+        same.alias("matches"))

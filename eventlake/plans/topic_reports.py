@@ -388,3 +388,16 @@ SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date, count(*) AS n
        max((epoch_us("timestamp") - epoch_us("time")) / 3600000000.0) AS max_late_hours
 FROM ev GROUP BY ALL
 """
+
+
+def envelope_problem_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker arrival date and problem code: main-topic records showing it.
+
+    The daily operations view of the envelope quarantine: which layout
+    problems producers send, and when they started.
+    """
+    flagged = envelope_problems(records(spark, tables_dir), event_schemas(spark, tables_dir))
+    return (flagged.select(F.to_date("timestamp").alias("arrival_date"),
+                           F.explode("problems").alias("problem"))
+            .groupBy("arrival_date", "problem")
+            .agg(F.count(F.lit(1)).alias("n_records")))

@@ -144,3 +144,19 @@ def test_envelope_validation_codes(spark, sf001, work):
 
 def test_event_dates_are_utc(events):
     assert all(e["date"] is None or isinstance(e["date"], dt.date) for e in events)
+
+
+def test_problem_summary_counts_every_listed_problem(spark, sf001, work):
+    flagged = T.envelope_validation(spark, sf001, work).collect()
+    summary = T.envelope_problem_summary(spark, sf001).collect()
+    want = collections.Counter(p for r in flagged for p in r["problems"])
+    got = collections.Counter()
+    for r in summary:
+        got[r["problem"]] += r["n_records"]
+    assert got == want
+
+
+def test_report_messages_decode_back_to_totals(spark, sf001, work):
+    from eventlake.plans.report import report_message_round_trip
+    rows = report_message_round_trip(spark, sf001, work).collect()
+    assert rows and all(r["decoded"] and r["matches"] for r in rows)
