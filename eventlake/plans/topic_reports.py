@@ -276,6 +276,7 @@ def channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views named after them) stating what some
 # of the reports above return; the tests compare each report with it.
+# Times come out as UTC wall-clock TIMESTAMPs.
 
 
 def _duck_header(name: str) -> str:
@@ -288,7 +289,7 @@ _DUCK_ISO = (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2}
 
 def _duck_instant(text: str) -> str:
     return (f"CASE WHEN regexp_full_match({text}, '{_DUCK_ISO}') "
-            f"THEN TRY_CAST({text} AS TIMESTAMPTZ) END")
+            f"THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMPTZ)) END")
 
 
 UNFRAMED_MESSAGES_SQL = """
@@ -306,7 +307,7 @@ WITH t AS (
          {_duck_instant(_duck_header('time'))} AS "time"
   FROM topic_records WHERE topic = 'filing.transmitted')
 SELECT topic, "partition", "offset", {', '.join(f'"{a}"' for a in ENVELOPE_ATTRIBUTES)},
-       CAST(timezone('UTC', "time") AS DATE) AS "date"
+       CAST("time" AS DATE) AS "date"
 FROM t
 """
 
@@ -330,7 +331,8 @@ SCHEMA_ID_MIX_SQL = """
 SELECT topic,
        CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
             THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS schema_id,
-       count(*) AS n_records, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+       count(*) AS n_records, timezone('UTC', min("timestamp")) AS first_ts,
+       timezone('UTC', max("timestamp")) AS last_ts
 FROM topic_records GROUP BY ALL
 """
 
@@ -347,7 +349,7 @@ REPEATED_IDS_SQL = f"""
 WITH r AS (SELECT topic, "partition", "offset", "timestamp", {_duck_header('id')} AS id
            FROM topic_records)
 SELECT topic, id, count(*) AS n_deliveries, count(DISTINCT "partition") AS n_partitions,
-       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       timezone('UTC', min("timestamp")) AS first_ts, timezone('UTC', max("timestamp")) AS last_ts,
        arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset
 FROM r WHERE id IS NOT NULL GROUP BY topic, id HAVING count(*) >= 2
 """
@@ -362,7 +364,8 @@ FROM n WHERE nxt > "offset" + 1
 
 PARTITION_OFFSETS_SQL = """
 SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
-       max("offset") + 1 AS next_offset, count(*) AS n_records, max("timestamp") AS max_ts
+       max("offset") + 1 AS next_offset, count(*) AS n_records,
+       timezone('UTC', max("timestamp")) AS max_ts
 FROM topic_records GROUP BY ALL
 """
 
@@ -377,7 +380,7 @@ ev AS (SELECT *, {_duck_instant('time_text')} AS "time" FROM e)
 """
 
 EVENTS_BY_DATE_TYPE_SQL = _DUCK_EVENTS + """
-SELECT CAST(timezone('UTC', "time") AS DATE) AS "date", "type", count(*) AS n_events
+SELECT CAST("time" AS DATE) AS "date", "type", count(*) AS n_events
 FROM ev GROUP BY ALL
 """
 
