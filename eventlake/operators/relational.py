@@ -23,3 +23,9 @@ def sql_over_stream(df: DataFrame, view: str, sql: str) -> DataFrame:
     """Name a (streaming or batch) DataFrame and query it in SQL."""
     df.createOrReplaceTempView(view)
     return df.sparkSession.sql(sql)
+
+
+def pack_record(columns: Sequence[str], name: str = "data") -> Column:
+    """``{name: {col: value, ...}}``: the columns packed into a record, then
+    wrapped in an outer record, as message payloads are shaped."""
+    return F.struct(F.struct(*[F.col(c) for c in columns]).alias(name))

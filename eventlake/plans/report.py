@@ -20,6 +20,7 @@ from eventlake.functions.envelope import report_headers
 from eventlake.functions.payloads import SubjectSchemas, encode_framed, subject_schemas
 from eventlake.operators.aggregates import outcome_counts
 from eventlake.operators.ranking import latest_per_key
+from eventlake.operators.relational import pack_record
 from eventlake.plans.capture import capture_tables, staging_schema
 from eventlake.plans.topic_events import REPORT_SUBJECT, REPORT_TOPIC
 from eventlake.session import new_work_dir, use_streaming_defaults
@@ -53,11 +54,11 @@ def report_messages(changed: DataFrame, schemas: SubjectSchemas,
     schema; headers carry a fresh id and the emission time.
     """
     rows = changed.where(F.col(key).isNotNull())
-    data = F.struct(*[F.col(c) for c in ("product_code", "n_events", "n_success", "n_error")])
+    record = pack_record(["product_code", "n_events", "n_success", "n_error"])
     return rows.select(
         F.col(key),
         F.lit(REPORT_TOPIC).alias("topic"),
-        encode_framed(F.struct(data.alias("data")), schemas).alias("value"),
+        encode_framed(record, schemas).alias("value"),
         report_headers().alias("headers"),
     )
 
