@@ -8,15 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def stream_dedup(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def stream_dedup(df: DataFrame, keys: Sequence[str], arrival: str | None = None,
+                 horizon: str | None = None) -> DataFrame:
     """One row per key (NULL keys count as one key).
 
     On a stream the seen keys live in checkpointed state for the life of the
     checkpoint, so a key delivered again in any later run is dropped. On a
     batch it is an aggregate with map-side combine, so a key holding many
     rows (NULL included) is reduced before the shuffle.
+
+    With ``horizon`` (e.g. ``"30 days"``) a stream keeps a key only until the
+    watermark on the ``arrival`` time column passes its first arrival plus
+    the horizon, which bounds the state; a copy arriving later than that is
+    kept again.
     """
-    return df.dropDuplicates(list(keys))
+    if horizon is None:
+        return df.dropDuplicates(list(keys))
+    if arrival is None:
+        raise ValueError("a horizon needs an arrival time column")
+    return df.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark(list(keys))
 
 
 def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -10,7 +10,6 @@ everything available and stops; the next run resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.envelope import ENVELOPE_ATTRIBUTES, flatten_envelope
@@ -34,29 +33,34 @@ def staging_schema(schemas: SubjectSchemas) -> T.StructType:
     return T.StructType(fields)
 
 
-def capture_stream(records: DataFrame, schemas: SubjectSchemas) -> DataFrame:
+def capture_stream(records: DataFrame, schemas: SubjectSchemas,
+                   dedup_horizon: str | None = None) -> DataFrame:
     """Typed, de-duplicated event rows from a (streaming) record DataFrame.
 
     De-duplication comes before decoding so redeliveries are never decoded.
     A value that cannot be decoded gets a NULL payload rather than stopping
     the stream; the envelope validation report lists such records.
+    ``dedup_horizon`` bounds the de-duplication state by broker time (see
+    :func:`stream_dedup`); by default every id is remembered.
     """
-    flat = flatten_envelope(records.withColumnRenamed("value", "_value"),
-                            keep=("topic", "partition", "offset", "_value"))
-    unique = stream_dedup(flat, ["id"])
+    flat = flatten_envelope(records.withColumnRenamed("value", "_value")
+                            .withColumnRenamed("timestamp", "_arrival"),
+                            keep=("topic", "partition", "offset", "_value", "_arrival"))
+    unique = stream_dedup(flat, ["id"], "_arrival", dedup_horizon)
     decoded = decode_payloads(unique, schemas, value="_value")
     return decoded.select(*[f.name for f in staging_schema(schemas)])
 
 
 def run_capture(spark: SparkSession, records: DataFrame, schemas: SubjectSchemas,
-                staging: str, checkpoint: str) -> RunResult:
+                staging: str, checkpoint: str, dedup_horizon: str | None = None) -> RunResult:
     """One capture run over everything available in ``records``.
 
     The result's ``state_rows_updated`` counts the ids first seen in this
     run, which is the number of staging rows it wrote.
     """
     use_streaming_defaults(spark)
-    writer = partitioned_parquet_sink(capture_stream(records, schemas), staging, ["date"], checkpoint)
+    stream = capture_stream(records, schemas, dedup_horizon)
+    writer = partitioned_parquet_sink(stream, staging, ["date"], checkpoint)
     return run_available(writer)
 
 

@@ -81,12 +81,15 @@ def merge_winners(target: DataFrame, winners: DataFrame, guarded: bool) -> DataF
 
 def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint: str,
                       initial: DataFrame | None = None, guarded: bool = False,
-                      on_batch_written: Callable[[int], None] | None = None) -> RunResult:
+                      on_batch_written: Callable[[int], None] | None = None,
+                      dedup_horizon: str | None = None) -> RunResult:
     """One upsert run over the files landed since the last run.
 
     ``initial`` is the table before the first run (e.g. existing profiles).
     ``on_batch_written(batch_id)`` is called after a batch's table write,
     before its progress is committed (an observation point for operators).
+    ``dedup_horizon`` bounds the id state by landing time (see
+    ``stream_dedup``); by default every id is remembered.
     """
     use_streaming_defaults(spark)
     table = current_table(spark, root, guarded)
@@ -95,7 +98,9 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
         if guarded and "event_time" not in start.columns:
             start = start.withColumn("event_time", F.lit(None).cast("timestamp"))
         table.replace_with_batch(start, INITIAL_BATCH)
-    events = stream_dedup(json_lines_stream_scan(spark, landing).select(*USER_EVENT_FIELDS), ["id"])
+    events = stream_dedup(json_lines_stream_scan(spark, landing)
+                          .select(*USER_EVENT_FIELDS, "landed_at"), ["id"], "landed_at",
+                          dedup_horizon).select(*USER_EVENT_FIELDS)
     audit_root = f"{root}/audit"
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -31,13 +31,20 @@ def history_table(spark: SparkSession, root: str) -> ManifestTable:
     return ManifestTable(spark, root, HISTORY_SCHEMA)
 
 
-def run_history(spark: SparkSession, landing: str, root: str, checkpoint: str) -> RunResult:
-    """One history run over the files landed since the last run."""
+def run_history(spark: SparkSession, landing: str, root: str, checkpoint: str,
+                dedup_horizon: str | None = None) -> RunResult:
+    """One history run over the files landed since the last run.
+
+    ``dedup_horizon`` bounds the id state by landing time (see
+    ``stream_dedup``); by default every id is remembered.
+    """
     use_streaming_defaults(spark)
     table = history_table(spark, root)
     if not table.exists():
         table.publish([])
-    events = stream_dedup(json_lines_stream_scan(spark, landing).select(*USER_EVENT_FIELDS), ["id"])
+    events = stream_dedup(json_lines_stream_scan(spark, landing)
+                          .select(*USER_EVENT_FIELDS, "landed_at"), ["id"], "landed_at",
+                          dedup_horizon).select(*USER_EVENT_FIELDS)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         table.append_batch(batch, batch_id)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from eventlake.functions.payloads import SubjectSchemas
@@ -126,3 +125,15 @@ def test_report_scan_reads_only_two_payload_leaves(spark, work):
     plan = running_counts(batch)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<payload:struct<data:struct<product_code:int,company_code:int>>>" in plan
     assert parquet_stream_scan(spark, f"{work}/staging").isStreaming
+
+
+def test_bounded_dedup_state(spark, work):
+    land(spark, f"{work}/landing", [rec(1, "a", "2024-03-01T10:00:00Z", BODIES[(1, 341)]),
+                                    rec(2, "a", "2024-03-01T10:00:00Z", BODIES[(1, 341)],
+                                        ts=dt.datetime(2024, 3, 1, 13))])
+    stream = archived_topic(spark, f"{work}/landing")
+    from eventlake.plans.capture import capture_stream
+    bounded = capture_stream(stream, SCHEMAS, dedup_horizon="30 days")
+    assert "DeduplicateWithinWatermark" in bounded._jdf.queryExecution().logical().toString()
+    run_capture(spark, stream, SCHEMAS, f"{work}/staging", f"{work}/ck/b", dedup_horizon="30 days")
+    assert read_zone(spark, f"{work}/staging", SCHEMAS).count() == 1
