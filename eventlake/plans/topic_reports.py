@@ -21,9 +21,7 @@ from eventlake.functions.payloads import decode_payloads as decode_frames
 from eventlake.operators.aggregates import outcome_counts, outcome_measures
 from eventlake.operators.ranking import top_k_per_group
 from eventlake.operators.sequences import offset_gaps as find_gaps
-from eventlake.plans.topic_events import (
-    event_schemas, main_topic, records, transmitted_events,
-)
+from eventlake.plans.topic_events import event_schemas, event_table, main_topic, records
 from eventlake.session import new_work_dir
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -183,12 +181,12 @@ def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events per event date and declared type, variants kept."""
-    ev = transmitted_events(records(spark, tables_dir))
+    ev = event_table(spark, tables_dir)
     return ev.groupBy("date", "type").agg(F.count(F.lit(1)).alias("n_events"))
 
 
 def _decoded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transmitted_events(records(spark, tables_dir), event_schemas(spark, tables_dir))
+    return event_table(spark, tables_dir)
 
 
 def daily_transmission_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +224,7 @@ def _micros(c) -> F.Column:
 
 def late_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker arrival date: events, untimed events, events over a day late."""
-    ev = transmitted_events(records(spark, tables_dir))
+    ev = event_table(spark, tables_dir)
     late_micros = _micros("timestamp") - _micros("time")
     return (ev.groupBy(F.to_date("timestamp").alias("arrival_date"))
             .agg(F.count(F.lit(1)).alias("n_events"),
@@ -249,7 +247,7 @@ def delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_declarants_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and approximate distinct declarants (message keys) per event date."""
-    ev = transmitted_events(records(spark, tables_dir)).where(
+    ev = event_table(spark, tables_dir).where(
         F.col("time").isNotNull() & F.col("key").isNotNull())
     return (ev.groupBy("date")
             .agg(F.count(F.lit(1)).alias("n_events"),

@@ -8,6 +8,7 @@ import pytest
 
 from eventlake.plans import topic_reports as T
 from eventlake.plans import user_reports as U
+from eventlake.plans.topic_events import event_schemas, records, transmitted_events
 
 
 @pytest.fixture()
@@ -27,16 +28,26 @@ def exchanges(df) -> int:
     return len(re.findall(r"\bExchange\b", plan(df)))
 
 
+def test_events_shuffle_once_by_id(no_aqe, sf001):
+    """Building the events shuffles the main topic once, by id; the scan
+    keeps only the main topic's needed columns."""
+    recs = records(no_aqe, sf001)
+    df = transmitted_events(recs, event_schemas(no_aqe, sf001))
+    p = plan(df)
+    assert exchanges(df) == 1
+    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,filing.transmitted)]" in p
+    assert "timestampType" not in re.search(r"ReadSchema: ([^\n]*)", p).group(1)
+
+
 @pytest.mark.parametrize("report", [T.daily_transmission_counts, T.declarant_activity,
                                     T.channel_mix, T.event_type_mix])
-def test_event_reports_shuffle_twice(no_aqe, sf001, report):
-    """One shuffle by id picks each event's delivery, one combines the
-    partial aggregates; the scan keeps only the main topic's needed columns."""
+def test_event_reports_scan_materialized_events(no_aqe, sf001, report):
+    """Reports read the events table built once per input version: one
+    shuffle for the final (partially pre-aggregated) result."""
     df = report(no_aqe, sf001)
     p = plan(df)
-    assert exchanges(df) == 2
-    assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,filing.transmitted)]" in p
-    assert "timestampType" not in re.search(r"ReadSchema: ([^\n]*)", p).group(1)
+    assert exchanges(df) == 1
+    assert "EvalPython" not in p and "Window" not in p
 
 
 def test_latest_per_user_aggregates_partially(no_aqe, sf001):
@@ -50,7 +61,6 @@ def test_parsing_stays_in_the_jvm(no_aqe, sf001):
 
 
 def test_decoding_runs_after_deduplication(no_aqe, sf001):
-    p = plan(T.daily_transmission_counts(no_aqe, sf001))
-    window_at = p.index("Window")
-    python_at = p.index("ArrowEvalPython")
-    assert python_at < window_at  # printed top-down: the UDF sits above the window
+    recs = records(no_aqe, sf001)
+    p = plan(transmitted_events(recs, event_schemas(no_aqe, sf001)))
+    assert p.index("ArrowEvalPython") < p.index("Window")  # printed top-down
