@@ -25,12 +25,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     """Target rows whose key the source lacks, plus every source row.
 
     The anti join shuffles both sides on the key (or broadcasts the source
-    when adaptive execution finds it small); nothing is forced.
+    when adaptive execution finds it small); nothing is forced. NULL-key
+    rows bypass the join.
     """
     src = source.select(*target.columns)
-    matched_keys = src.where(_all_keys_set(keys)).select(*keys)
-    kept = target.join(matched_keys, on=list(keys), how="left_anti")
-    return kept.unionByName(src)
+    keyed = _all_keys_set(keys)
+    matched_keys = src.where(keyed).select(*keys)
+    # Rows with a NULL key never match, so they skip the join instead of all
+    # hashing to one task.
+    kept = target.where(keyed).join(matched_keys, on=list(keys), how="left_anti")
+    return kept.unionByName(target.where(~keyed)).unionByName(src)
 
 
 def guarded_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
