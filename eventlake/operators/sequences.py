@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,11 +36,36 @@ def offset_gaps(df: DataFrame, group: Sequence[str], offset: str = "offset") ->
 
 
 def value_runs(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str,
-               run_no: str = "version_no") -> DataFrame:
+               bucket: Column, run_no: str = "version_no") -> DataFrame:
     """Number consecutive rows with equal ``value`` (NULL equals NULL) as runs
-    within each key, in ``order``; adds ``run_no`` from 1."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    changed = ~F.col(value).eqNullSafe(F.lag(value).over(w)) | F.lag(F.lit(1)).over(w).isNull()
-    return (df.withColumn("_chg", F.when(changed, 1).otherwise(0))
-            .withColumn(run_no, F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-            .drop("_chg"))
+    within each key, in ``order``; adds ``run_no`` from 1.
+
+    ``bucket`` must not decrease along ``order`` (e.g. the hour of a time
+    column). Rows are scanned per (key, bucket), so a key holding a large
+    share of the rows is split across tasks; a small per-bucket summary
+    carries the run count and the last value from one bucket to the next.
+    """
+    k = list(key)
+    w_in = Window.partitionBy(*k, "_b").orderBy(*order)
+    rows = (df.withColumn("_b", bucket)
+            .withColumn("_prev", F.lag(value).over(w_in))
+            .withColumn("_pos", F.row_number().over(w_in)))
+    inner_change = (F.col("_pos") > 1) & ~F.col(value).eqNullSafe(F.col("_prev"))
+    rows = (rows.withColumn("_chg", F.when(inner_change, 1).otherwise(0))
+            .withColumn("_inner", F.sum("_chg").over(
+                w_in.rowsBetween(Window.unboundedPreceding, 0))))
+    ordered = [F.col(c) for c in order] + [F.col(value).alias("_v")]
+    summary = rows.groupBy(*k, "_b").agg(
+        F.min(F.struct(*ordered)).getField("_v").alias("_first"),
+        F.max(F.struct(*ordered)).getField("_v").alias("_last"),
+        F.sum("_chg").alias("_n"))
+    w_b = Window.partitionBy(*k).orderBy("_b")
+    starts = ~F.lag(F.lit(1)).over(w_b).isNotNull() | \
+        ~F.col("_first").eqNullSafe(F.lag("_last").over(w_b))
+    summary = (summary.withColumn("_start", F.when(starts, 1).otherwise(0))
+               .withColumn("_base", F.coalesce(F.sum(F.col("_start") + F.col("_n")).over(
+                   w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select(*k, "_b", "_base", "_start"))
+    return (rows.join(summary, on=[*k, "_b"])
+            .withColumn(run_no, (F.col("_base") + F.col("_start") + F.col("_inner")).cast("int"))
+            .drop("_b", "_prev", "_pos", "_chg", "_inner", "_base", "_start"))

@@ -73,9 +73,13 @@ def test_offset_gaps_and_runs(spark):
     gaps = sorted(tuple(r)[2:] for r in offset_gaps(df, ["topic", "partition"]).collect())
     assert gaps == [(7, 8, 2), (11, 13, 3)]
     names = spark.createDataFrame([("u", 1, "a"), ("u", 2, "a"), ("u", 3, None), ("u", 4, None),
-                                   ("u", 5, "a")], "k string, t int, v string")
-    runs = [r["version_no"] for r in value_runs(names, ["k"], ["t"], "v").orderBy("t").collect()]
-    assert runs == [1, 1, 2, 2, 3]
+                                   ("u", 5, "a"), ("u", 6, "a"), ("u", 7, "b"), ("v", 1, "a")],
+                                  "k string, t int, v string")
+    want = {("u", 1): 1, ("u", 2): 1, ("u", 3): 2, ("u", 4): 2, ("u", 5): 3, ("u", 6): 3,
+            ("u", 7): 4, ("v", 1): 1}
+    for width in (1, 2, 3, 100):
+        runs = value_runs(names, ["k"], ["t"], "v", bucket=F.floor(F.col("t") / width))
+        assert {(r["k"], r["t"]): r["version_no"] for r in runs.collect()} == want
 
 
 def test_relational_helpers(spark):
