@@ -10,6 +10,7 @@ everything available and stops; the next run resumes from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.envelope import ENVELOPE_ATTRIBUTES, flatten_envelope
@@ -52,14 +53,22 @@ def capture_stream(records: DataFrame, schemas: SubjectSchemas,
 
 
 def run_capture(spark: SparkSession, records: DataFrame, schemas: SubjectSchemas,
-                staging: str, checkpoint: str, dedup_horizon: str | None = None) -> RunResult:
+                staging: str, checkpoint: str, dedup_horizon: str | None = None,
+                files_per_date: int | None = None) -> RunResult:
     """One capture run over everything available in ``records``.
 
     The result's ``state_rows_updated`` counts the ids first seen in this
-    run, which is the number of staging rows it wrote.
+    run, which is the number of staging rows it wrote. By default every
+    writer task writes a file for each event date it holds (late events
+    spread over many dates give many small files, which consolidation
+    later packs); ``files_per_date`` clusters each date's rows into that
+    many writers instead, at the cost of one more shuffle.
     """
     use_streaming_defaults(spark)
     stream = capture_stream(records, schemas, dedup_horizon)
+    if files_per_date:
+        stream = stream.repartition(
+            "date", F.pmod(F.xxhash64("id"), F.lit(files_per_date)))
     writer = partitioned_parquet_sink(stream, staging, ["date"], checkpoint)
     return run_available(writer)
 

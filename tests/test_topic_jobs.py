@@ -137,3 +137,13 @@ def test_bounded_dedup_state(spark, work):
     assert "DeduplicateWithinWatermark" in bounded._jdf.queryExecution().logical().toString()
     run_capture(spark, stream, SCHEMAS, f"{work}/staging", f"{work}/ck/b", dedup_horizon="30 days")
     assert read_zone(spark, f"{work}/staging", SCHEMAS).count() == 1
+
+
+def test_capture_can_cluster_files_per_date(spark, work):
+    land(spark, f"{work}/landing", [rec(i, f"id{i}", f"2024-03-{1 + i % 2:02d}T10:00:00Z",
+                                        BODIES[(1, 341)]) for i in range(40)])
+    run_capture(spark, archived_topic(spark, f"{work}/landing"), SCHEMAS, f"{work}/staging",
+                f"{work}/ck", files_per_date=1)
+    staged = read_zone(spark, f"{work}/staging", SCHEMAS)
+    files = staged.groupBy("date").agg(F.countDistinct("_metadata.file_path").alias("n")).collect()
+    assert staged.count() == 40 and all(r["n"] == 1 for r in files)
