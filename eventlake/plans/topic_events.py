@@ -94,10 +94,11 @@ def event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     except RuntimeError:
         return transmitted_events(recs, schemas)
     inputs = [table_path(tables_dir, "topic_records"), table_path(tables_dir, "schema_versions")]
-    prefix = f"events-v{EVENT_TABLE_VERSION}-{fs.fingerprint(spark, inputs)}"
-    for name in sorted(fs.list_names(spark, root)):
-        if name.startswith(prefix) and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{root}/{name}")
-    out = f"{root}/{prefix}-{uuid.uuid4().hex[:8]}"
+    prefix = f"v{EVENT_TABLE_VERSION}-{fs.fingerprint(spark, inputs)}"
+    folder = f"{root}/event-tables"
+    for name in sorted(fs.list_names(spark, folder)):
+        if name.startswith(prefix) and fs.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/{name}")
+    out = f"{folder}/{prefix}-{uuid.uuid4().hex[:8]}"
     transmitted_events(recs, schemas).select(*EVENT_COLUMNS).write.parquet(out)
     return spark.read.parquet(out)
