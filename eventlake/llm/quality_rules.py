@@ -56,7 +56,7 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", most=0.2),
     Rule("capitals", "n_capital_words", "n_words", most=0.4),
     Rule("stop_words", "n_stop_words", "n_words", least=0.02),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.3),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.6),
 )
 
 
@@ -90,7 +90,9 @@ def measured(docs: DataFrame) -> DataFrame:
     added = F.transform("repeats", lambda x, i: F.least(F.lit(3).cast("long"), F.get("repeats", i + 1) - x))
     stop = F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))
     capital = F.filter("words", lambda w: (F.length(w) > 1) & (w == F.upper(w)) & (w != F.lower(w)))
-    return split.select("doc_id", *[c.cast("long").alias(name) for name, c in {
+    # A generator, since later filters on a measure would otherwise be pushed into
+    # the projections above, and the arrays computed anew for each of their items.
+    return split.select("doc_id", F.inline(F.array(F.struct(*[c.cast("long").alias(name) for name, c in {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.length("text") - F.length(F.regexp_replace("text", _SYMBOLS, "")),
@@ -99,7 +101,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.coalesce(F.aggregate(added, F.lit(0).cast("long"), lambda total, x: total + x), F.lit(0)),
         "n_stop_words": F.size(stop),
         "n_capital_words": F.size(capital),
-    }.items()])
+    }.items()]))))
 
 
 def judged(docs: DataFrame, rules: Sequence[Rule] = RULES, base_rules: Sequence[Rule] = BASE_RULES) -> DataFrame:

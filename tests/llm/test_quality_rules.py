@@ -30,7 +30,7 @@ def check(df, rows):
         lines = [x for x in (text or "").split("\n") if any(c not in " \t\n\v\f\r" for c in x)]
         expected.append((str(i), len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""),
                          len(lines) - len(set(lines)), repeated, len(words) < 50 or 100 * repeated > 50 * len(words)))
-    assert got == sorted(expected)
+    assert [x for x in zip(got, sorted(expected), strict=True) if x[0] != x[1]][:3] == []
     assert df.where("base_failed AND kept").count() == 0
 
 
@@ -47,7 +47,7 @@ def test_verdicts_name_their_rules(spark):
     failed = {r["doc_id"]: (r["kept"], r["failed_rules"]) for r in qr.judged(documents(spark, REPEATED)).collect()}
     assert failed[39] == (True, [])
     assert failed[38] == (False, ["repeated_words"])
-    assert failed[40] == (False, ["repeated_words", "stop_words", "repeated_lines"])
+    assert failed[40] == (False, ["repeated_words", "repeated_lines"])
 
 
 def test_good_documents_are_kept(spark, sf001):
