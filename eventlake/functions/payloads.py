@@ -28,8 +28,6 @@ from eventlake.functions.frames import frame_messages
 # inside the pickled UDFs instead of importing it on the workers.
 cloudpickle.register_pickle_by_value(avro)
 
-# Upper bound on schema versions read for one subject.
-MAX_SUBJECT_VERSIONS = 10_000
 # Distinct payloads remembered per Arrow batch while decoding.
 MEMO_LIMIT = 50_000
 
@@ -52,10 +50,7 @@ def subject_schemas(registry: DataFrame, subject: str) -> SubjectSchemas:
     """All versions of ``subject``; the highest version is the reader schema."""
     rows = (registry.where(F.col("subject") == subject)
             .select("schema_id", "version", "schema")
-            .limit(MAX_SUBJECT_VERSIONS + 1)
             .collect())
-    if len(rows) > MAX_SUBJECT_VERSIONS:
-        raise ValueError(f"subject {subject!r} has more than {MAX_SUBJECT_VERSIONS} versions")
     if not rows:
         raise ValueError(f"no registered schema for subject {subject!r}")
     latest = max(rows, key=lambda r: r["version"])

@@ -82,7 +82,9 @@ def archived_topic(spark: SparkSession, path: str, glob: str | None = None) -> D
 def capture_tables(spark: SparkSession, tables_dir: str, root: str) -> SubjectSchemas:
     """Capture the archived ``topic_records`` table into ``root/staging``."""
     schemas = event_schemas(spark, tables_dir)
-    records = archived_topic(spark, tables_dir, "topic_records.parquet")
+    # A file stream reads what its path matches, so the pattern in the last letter
+    # admits the table both as one file and as a folder of files.
+    records = archived_topic(spark, f"{tables_dir.rstrip('/')}/topic_records.parque[t]")
     run_capture(spark, records, schemas, f"{root}/staging", f"{root}/checkpoints/capture")
     return schemas
 

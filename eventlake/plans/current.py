@@ -115,7 +115,7 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
                 (winner_actions(winners, target)
                  .select(F.lit(batch_id).cast("bigint").alias("batch_id"),
                          "user_code", "id", "event_time", "user_name", "action")
-                 .write.mode("append").parquet(audit_folder))
+                 .write.mode("overwrite").parquet(audit_folder))
             table.write_batch(merge_winners(target, winners, guarded), batch_id)
             winners.unpersist()
         table.publish(table.batch_files(batch_id))

@@ -87,7 +87,7 @@ def run_report(spark: SparkSession, staging: str, out_dir: str, checkpoint: str,
         if fs.exists(session, f"{folder}/_SUCCESS"):
             consume(changed)
         else:
-            changed.write.mode("append").parquet(folder)
+            changed.write.mode("overwrite").parquet(folder)
         if message_schemas is None:
             return
         committed = session.read.parquet(folder)
@@ -99,7 +99,7 @@ def run_report(spark: SparkSession, staging: str, out_dir: str, checkpoint: str,
         mfolder = f"{out_dir}/messages/batch_id={batch_id}"
         if not fs.exists(session, f"{mfolder}/_SUCCESS"):
             messages.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.mode("append").parquet(mfolder)
+                .write.mode("overwrite").parquet(mfolder)
 
     writer = for_each_batch(totals, emit).outputMode("update")
     return run_available(writer, checkpoint)

@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 from eventlake.functions.envelope import event_date, header_text, parse_instant
 from eventlake.functions.payloads import SubjectSchemas, decode_payloads, subject_schemas
 from eventlake.operators.dedup import first_by_order
-import uuid
-
-from eventlake.session import use_utc, work_root
-from eventlake.sinks import fs
-from eventlake.sources.tables import read_table, table_path
+from eventlake.session import use_utc
+from eventlake.sources.tables import read_table
 
 # Topic and registry subject names of the filing pipeline.
 MAIN_TOPIC = "filing.transmitted"
@@ -71,34 +68,12 @@ def transmitted_events(recs: DataFrame, schemas: SubjectSchemas | None = None) -
     return ev
 
 
-# Bumped whenever the way events are computed changes, so a table written by
-# an older version is never read as current.
-EVENT_TABLE_VERSION = 1
 EVENT_COLUMNS = ("id", "timestamp", "partition", "offset", "key", "time", "date", "type",
                  "source", "decoded", "product_code", "company_code", "channel")
 
 
 def event_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded events, computed once per version of the input tables.
-
-    The first call writes the events (one shuffle by id, one decode per
-    event) as Parquet under the session's shared checkpoint folder, named by
-    a fingerprint of the input files; later calls on the same input read
-    it. Reports then scan a table one row per event instead of re-shuffling
-    the topic. Without a checkpoint folder the events are computed inline.
-    """
-    recs = records(spark, tables_dir)
-    schemas = event_schemas(spark, tables_dir)
-    try:
-        root = work_root(spark)
-    except RuntimeError:
-        return transmitted_events(recs, schemas)
-    inputs = [table_path(tables_dir, "topic_records"), table_path(tables_dir, "schema_versions")]
-    prefix = f"v{EVENT_TABLE_VERSION}-{fs.fingerprint(spark, inputs)}"
-    folder = f"{root}/event-tables"
-    for name in sorted(fs.list_names(spark, folder)):
-        if name.startswith(prefix) and fs.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/{name}")
-    out = f"{folder}/{prefix}-{uuid.uuid4().hex[:8]}"
-    transmitted_events(recs, schemas).select(*EVENT_COLUMNS).write.parquet(out)
-    return spark.read.parquet(out)
+    """Events of the archived topic with all their columns. Spark decodes payloads
+    only for reports that read a payload field."""
+    events = transmitted_events(records(spark, tables_dir), event_schemas(spark, tables_dir))
+    return events.select(*EVENT_COLUMNS)

@@ -246,9 +246,9 @@ def delivery_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_declarants_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events and approximate distinct declarants (message keys) per event date."""
-    ev = event_table(spark, tables_dir).where(
-        F.col("time").isNotNull() & F.col("key").isNotNull())
+    """Events and approximate distinct declarants (message keys) per event date;
+    events without a key count as events only."""
+    ev = event_table(spark, tables_dir).where(F.col("time").isNotNull())
     return (ev.groupBy("date")
             .agg(F.count(F.lit(1)).alias("n_events"),
                  F.approx_count_distinct("key", DISTINCT_RSD).cast("double")

@@ -23,14 +23,13 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder named by ``spark.checkpoint.dir`` for this session."""
+    """Shared folder named by ``spark.checkpoint.dir`` for this session, or else
+    the warehouse, which every executor can reach, too."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder (or pass work_dir) "
-            "so jobs know where to keep their zones and checkpoints")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

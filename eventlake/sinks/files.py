@@ -43,7 +43,7 @@ def changelog_sink(stream: DataFrame, target: str, checkpoint: str) -> DataStrea
         if fs.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             batch.write.format("noop").mode("overwrite").save()
             return
-        batch.write.mode("append").parquet(folder)
+        batch.write.mode("overwrite").parquet(folder)
 
     return writer.foreachBatch(write_batch)
 

@@ -71,20 +71,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     if not fs.rename(tmp, p):
         raise OSError(f"could not publish {path}")
 
-
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Short hash of the files under ``paths`` (names, sizes, modification
-    times): it changes whenever the input does."""
-    import hashlib
-
-    h = hashlib.sha256()
-    for path in paths:
-        p, fs = _fs(spark, path)
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode("utf-8"))
-    return h.hexdigest()[:16]

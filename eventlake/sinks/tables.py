@@ -148,7 +148,7 @@ class ManifestTable:
             consume(df)
         else:
             df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
-              .write.mode("append").parquet(self.batch_folder(batch_id))
+              .write.mode("overwrite").parquet(self.batch_folder(batch_id))
         return self.batch_files(batch_id)
 
     def batch_files(self, batch_id: int) -> list[str]:

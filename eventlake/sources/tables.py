@@ -1,4 +1,4 @@
-"""Batch and streaming access to Parquet tables stored one file per table."""
+"""Batch access to Parquet tables, each a file or a folder of files."""
 
 from __future__ import annotations
 
@@ -13,14 +13,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The same table as a file stream.
-
-    A file stream needs a directory, so the folder is streamed with a glob
-    filter that admits only this table's file(s).
-    """
-    schema = read_table(spark, tables_dir, name).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(tables_dir))

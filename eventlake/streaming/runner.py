@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+#: How often a running query's progress is read, far more often than it forgets.
+PROGRESS_SECONDS = 1
+
+
 @dataclass(frozen=True)
 class RunResult:
     """What one run of a job did, from the query's progress reports."""
@@ -45,14 +49,27 @@ class RunFailed(RuntimeError):
 
 
 def await_run(query: StreamingQuery) -> RunResult:
+    """Wait for the query's end and sum up all of its batches.
+
+    A query remembers its latest progress reports only, so they are gathered
+    while it runs.
+    """
+    reports: dict[int, dict] = {}
+
+    def gather() -> None:
+        reports.update((int(p["batchId"]), p) for p in query.recentProgress
+                       if p.get("numInputRows") is not None)
+
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(PROGRESS_SECONDS):
+            gather()
     except StreamingQueryException as exc:
         raise RunFailed(str(exc)) from exc
     error = query.exception()
     if error is not None:
         raise RunFailed(str(error))
-    progress = [p for p in query.recentProgress if p.get("numInputRows") is not None]
+    gather()
+    progress = list(reports.values())
     batch_ids = tuple(sorted({int(p["batchId"]) for p in progress if p["numInputRows"] > 0}))
     updated = sum(int(op["numRowsUpdated"]) for p in progress for op in p["stateOperators"])
     return RunResult(len(batch_ids), sum(int(p["numInputRows"]) for p in progress), batch_ids,

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from eventlake.functions.payloads import SubjectSchemas
-from eventlake.plans.capture import archived_topic, read_zone, run_capture, staging_schema
+from eventlake.plans.capture import archived_topic, capture_events, read_zone, run_capture, staging_schema
 from eventlake.plans.consolidate import read_date_range, run_consolidate
 from eventlake.plans.report import latest_totals, read_changelog, run_report
 from eventlake.sources.topic import RECORD_SCHEMA
+from eventlake.streaming.runner import run_available
 from test_avro import EVENT_V1, EVENT_V2, REPORT
 
 SCHEMAS = SubjectSchemas("filing.transmitted-value", 2087, EVENT_V2, {2041: EVENT_V1, 2087: EVENT_V2})
@@ -147,3 +149,27 @@ def test_capture_can_cluster_files_per_date(spark, work):
     staged = read_zone(spark, f"{work}/staging", SCHEMAS)
     files = staged.groupBy("date").agg(F.countDistinct("_metadata.file_path").alias("n")).collect()
     assert staged.count() == 40 and all(r["n"] == 1 for r in files)
+
+
+def test_capture_reads_a_table_stored_as_a_folder(spark, sf001, work):
+    tables = f"{work}/tables"
+    for name in ("topic_records", "schema_versions"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    ids = [sorted(r["id"] or "" for r in capture_events(spark, d).select("id").collect()) for d in (sf001, tables)]
+    assert ids[0] and ids[0] == ids[1]
+
+
+def test_a_long_run_reports_every_batch(spark, work):
+    for i in range(120):
+        with open(f"{spark_path(work)}/{i:04}.txt", "w") as f:
+            f.write(f"{i}\n")
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{spark_path(work)}/")
+    run = run_available(stream.writeStream.format("noop"), f"{work}/checkpoint")
+    assert (run.batches, run.input_rows) == (120, 120)
+
+
+def spark_path(work):
+    """The local folder of this test's input files."""
+    path = Path(work.removeprefix("file:")) / "input"
+    path.mkdir(parents=True, exist_ok=True)
+    return path

@@ -120,9 +120,10 @@ def test_lag_quantiles_within_rank_error(spark, sf001, events):
 def test_distinct_declarants_within_five_percent(spark, sf001, events):
     per_day = collections.defaultdict(lambda: [0, set()])
     for e in events:
-        if e["time"] is not None and e["key"] is not None:
+        if e["time"] is not None:
             per_day[e["date"]][0] += 1
-            per_day[e["date"]][1].add(bytes(e["key"]))
+            if e["key"] is not None:
+                per_day[e["date"]][1].add(bytes(e["key"]))
     got = {r["date"]: r for r in T.approx_distinct_declarants_daily(spark, sf001).collect()}
     assert set(got) == set(per_day)
     for d, (n, keys) in per_day.items():
