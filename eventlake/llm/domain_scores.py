@@ -73,18 +73,22 @@ def pair_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         pairs = np.flatnonzero(total)
         yield pd.DataFrame({"pair": pairs, "n": total[pairs]})
 
-    found = (docs.select("text").mapInPandas(count, "pair long, n long")
-             .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(vocabulary.size ** 2)
-    counts[found["pair"].to_numpy(dtype=np.int64)] = found["n"]
+    # The driver gets 8 bytes for each pair of the vocabulary at most.
+    found = (docs.select("text").mapInPandas(count, "pair int, n long")
+             .groupBy("pair").agg(F.sum("n").cast("float").alias("n")).toArrow())
+    counts = np.zeros(vocabulary.size ** 2, dtype=np.float32)
+    for batch in found.to_batches():
+        counts[batch.column("pair").to_numpy()] = batch.column("n").to_numpy()
     return counts.reshape(vocabulary.size, vocabulary.size)
 
 
 def losses(counts: np.ndarray) -> np.ndarray:
     """-log P(word | previous word), smoothed towards the single-word model."""
-    words = counts.sum(axis=0) + 1
-    single = words / words.sum()
-    return -np.log((counts + BACKOFF * single) / (counts.sum(axis=1, keepdims=True) + BACKOFF)).astype(np.float32)
+    words = counts.sum(axis=0, dtype=np.float64) + 1
+    before = counts.sum(axis=1, keepdims=True, dtype=np.float64) + BACKOFF
+    found = counts + (BACKOFF * words / words.sum()).astype(np.float32)
+    found /= before.astype(np.float32)
+    return np.negative(np.log(found, out=found), out=found)
 
 
 def with_domain_scores(docs: DataFrame, target: DataFrame, vocabulary_size: int = VOCABULARY) -> DataFrame:
