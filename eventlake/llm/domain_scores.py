@@ -120,5 +120,6 @@ def with_domain_scores(docs: DataFrame, target: DataFrame, vocabulary_size: int
 def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, compared with those that are labelled as good."""
     docs = read_table(spark, tables_dir, "documents")
-    good = read_table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+    # Labels grow with the documents, so they are never broadcast.
+    good = read_table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").hint("merge")
     return with_domain_scores(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
