@@ -41,13 +41,12 @@ def test_events_shuffle_once_by_id(no_aqe, sf001):
 
 @pytest.mark.parametrize("report", [T.daily_transmission_counts, T.declarant_activity,
                                     T.channel_mix, T.event_type_mix])
-def test_event_reports_scan_materialized_events(no_aqe, sf001, report):
-    """Reports read the events table built once per input version: one
-    shuffle for the final (partially pre-aggregated) result."""
+def test_event_reports_shuffle_by_id_and_for_the_result(no_aqe, sf001, report):
+    """Reports start from the archived topic: one shuffle finds each event's
+    earliest delivery, one makes the (partially pre-aggregated) result."""
     df = report(no_aqe, sf001)
-    p = plan(df)
-    assert exchanges(df) == 1
-    assert "EvalPython" not in p and "Window" not in p
+    assert exchanges(df) == 2
+    assert "topic_records.parquet" in plan(df)
 
 
 def test_latest_per_user_aggregates_partially(no_aqe, sf001):
