@@ -1,523 +1,233 @@
-"""Small Avro binary codec used inside Arrow-batched UDFs.
+"""Avro bodies read and written by column expressions.
 
-Spark ships without its Avro functions unless the ``spark-avro`` package is
-on the classpath, so payload decoding and encoding run as vectorised pandas
-UDFs on the executors, and this module is the per-value helper they call.
-
-It covers the Avro binary encoding of records, primitives, enums, arrays,
-maps, fixed and unions, plus Avro schema resolution between the schema a
-value was written with and the schema it is read with (added fields take
-their defaults, removed fields are skipped, numeric promotion applies).
-A decode either consumes exactly all bytes or raises :class:`DecodeError`.
+The expressions are generated from the schemas: records, nested at will, of int,
+long and string fields, each of which may be nullable. A field starts where the one
+before it ends, so every step yields a value and the position after it, and the
+next step is built on that. A step that meets malformed bytes yields NULL, and so
+does everything after it.
 """
 
 from __future__ import annotations
 
 import json
-import struct
 from collections.abc import Callable
-from typing import Any
+from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PRIMITIVES = frozenset(
-    ["null", "boolean", "int", "long", "float", "double", "bytes", "string"]
-)
-INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
-LONG_MIN, LONG_MAX = -(1 << 63), (1 << 63) - 1
-_NO_DEFAULT = object()
+SPARK_TYPES = {"int": T.IntegerType(), "long": T.LongType(), "string": T.StringType()}
+#: Bytes that a number of each kind can take, and the bits that the last one can't have.
+NUMBER_BYTES = {"int": (5, 0xF0), "long": (10, 0xFE)}
 
 
 class SchemaError(ValueError):
-    """The schema text is not a schema this codec supports."""
-
-
-class DecodeError(ValueError):
-    """The bytes are not exactly one valid encoding under the schema."""
-
-
-# ---------------------------------------------------------------- schemas
-
-
-def parse_schema(text: str | dict | list) -> Any:
-    """Parse Avro schema JSON into plain dicts with named types resolved."""
-    obj = json.loads(text) if isinstance(text, str) else text
-    names: dict[str, dict] = {}
-
-    def full_name(name: str, namespace: str | None) -> str:
-        if "." in name or not namespace:
-            return name
-        return f"{namespace}.{name}"
-
-    def norm(s: Any, ns: str | None) -> Any:
-        if isinstance(s, str):
-            if s in PRIMITIVES:
-                return s
-            for candidate in (full_name(s, ns), s):
-                if candidate in names:
-                    return names[candidate]
-            raise SchemaError(f"unknown type name {s!r}")
-        if isinstance(s, list):
-            return {"type": "union", "branches": [norm(b, ns) for b in s]}
-        if not isinstance(s, dict) or "type" not in s:
-            raise SchemaError(f"not a schema: {s!r}")
-        kind = s["type"]
-        if isinstance(kind, (dict, list)):
-            return norm(kind, ns)
-        if kind in PRIMITIVES:
-            return kind
-        if kind in ("record", "error", "enum", "fixed"):
-            name = s["name"]
-            inner_ns = name.rsplit(".", 1)[0] if "." in name else s.get("namespace", ns)
-            fname = full_name(name, inner_ns)
-            if kind == "enum":
-                node = {"type": "enum", "name": fname, "symbols": list(s["symbols"]),
-                        "default": s.get("default")}
-                names[fname] = node
-                return node
-            if kind == "fixed":
-                node = {"type": "fixed", "name": fname, "size": int(s["size"])}
-                names[fname] = node
-                return node
-            node = {"type": "record", "name": fname, "fields": []}
-            names[fname] = node
-            for f in s["fields"]:
-                node["fields"].append({
-                    "name": f["name"],
-                    "type": norm(f["type"], inner_ns),
-                    "default": f.get("default", _NO_DEFAULT),
-                })
-            return node
-        if kind == "array":
-            return {"type": "array", "items": norm(s["items"], ns)}
-        if kind == "map":
-            return {"type": "map", "values": norm(s["values"], ns)}
-        if kind in names or full_name(kind, ns) in names:
-            return norm(kind, ns)
-        raise SchemaError(f"unsupported type {kind!r}")
-
-    return norm(obj, None)
-
-
-def _kind(s: Any) -> str:
-    return s if isinstance(s, str) else s["type"]
-
-
-def spark_type(schema: Any) -> T.DataType:
-    """Spark type that holds values read with ``schema`` (JSON text or parsed)."""
-    parsed = schema if isinstance(schema, dict) else parse_schema(schema)
-    return _spark_type(parsed)
-
-
-def _spark_type(s: Any) -> T.DataType:
-    k = _kind(s)
-    simple = {
-        "null": T.NullType(), "boolean": T.BooleanType(), "int": T.IntegerType(),
-        "long": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(),
-        "bytes": T.BinaryType(), "string": T.StringType(), "enum": T.StringType(),
-        "fixed": T.BinaryType(),
-    }
-    if k in simple:
-        return simple[k]
-    if k == "record":
-        return T.StructType([T.StructField(f["name"], _spark_type(f["type"]), True)
-                             for f in s["fields"]])
-    if k == "array":
-        return T.ArrayType(_spark_type(s["items"]), True)
-    if k == "map":
-        return T.MapType(T.StringType(), _spark_type(s["values"]), True)
-    if k == "union":
-        others = [b for b in s["branches"] if _kind(b) != "null"]
-        if len(others) == 1:
-            return _spark_type(others[0])
-        raise SchemaError("only unions of null and one other type are supported")
-    raise SchemaError(f"no Spark type for {k!r}")
-
-
-# ------------------------------------------------------------- decoding
-
-Reader = Callable[[bytes, int], tuple[Any, int]]
-
-
-def _varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    n = len(buf)
-    for _ in range(max_bytes):
-        if pos >= n:
-            raise DecodeError("truncated varint")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if b < 0x80:
-            return (result >> 1) ^ -(result & 1), pos
-        shift += 7
-    raise DecodeError("varint too long")
-
-
-def _read_int(buf: bytes, pos: int) -> tuple[int, int]:
-    v, pos = _varint(buf, pos, 5)
-    if v < INT_MIN or v > INT_MAX:
-        raise DecodeError("int out of range")
-    return v, pos
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    v, pos = _varint(buf, pos, 10)
-    if v < LONG_MIN or v > LONG_MAX:
-        raise DecodeError("long out of range")
-    return v, pos
-
-
-def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
-    size, pos = _read_long(buf, pos)
-    if size < 0 or pos + size > len(buf):
-        raise DecodeError("bad length")
-    return bytes(buf[pos:pos + size]), pos + size
-
-
-def _read_string(buf: bytes, pos: int) -> tuple[str, int]:
-    raw, pos = _read_bytes(buf, pos)
-    try:
-        return raw.decode("utf-8"), pos
-    except UnicodeDecodeError as exc:
-        raise DecodeError("invalid UTF-8") from exc
-
-
-def _read_null(buf: bytes, pos: int) -> tuple[None, int]:
-    return None, pos
-
-
-def _read_boolean(buf: bytes, pos: int) -> tuple[bool, int]:
-    if pos >= len(buf) or buf[pos] > 1:
-        raise DecodeError("bad boolean")
-    return buf[pos] == 1, pos + 1
-
-
-def _fixed_reader(size: int, fmt: str | None = None) -> Reader:
-    def read(buf: bytes, pos: int) -> tuple[Any, int]:
-        if pos + size > len(buf):
-            raise DecodeError("truncated")
-        chunk = bytes(buf[pos:pos + size])
-        return (struct.unpack(fmt, chunk)[0] if fmt else chunk), pos + size
-    return read
-
-
-_PRIMITIVE_READERS: dict[str, Reader] = {
-    "null": _read_null, "boolean": _read_boolean, "int": _read_int,
-    "long": _read_long, "float": _fixed_reader(4, "<f"),
-    "double": _fixed_reader(8, "<d"), "bytes": _read_bytes, "string": _read_string,
-}
-# Writer type -> reader types it may be read as (Avro resolution rules).
-_PROMOTIONS = {
-    "int": {"int", "long", "float", "double"},
-    "long": {"long", "float", "double"},
-    "float": {"float", "double"},
-    "string": {"string", "bytes"},
-    "bytes": {"bytes", "string"},
-}
-
-
-def _short(name: str) -> str:
-    return name.rsplit(".", 1)[-1]
-
-
-def _matches(w: Any, r: Any) -> bool:
-    wk, rk = _kind(w), _kind(r)
-    if wk in PRIMITIVES:
-        return rk in _PROMOTIONS.get(wk, {wk})
-    if wk != rk:
-        return False
-    if wk in ("record", "enum", "fixed"):
-        return _short(w["name"]) == _short(r["name"])
-    return True
-
-
-def _default_value(schema: Any, value: Any) -> Any:
-    k = _kind(schema)
-    if k == "union":
-        return _default_value(schema["branches"][0], value)
-    if k == "record":
-        return {f["name"]: _default_value(f["type"], value.get(f["name"], f["default"]))
-                for f in schema["fields"]}
-    if k in ("bytes", "fixed") and isinstance(value, str):
-        return value.encode("latin-1")
-    if k in ("float", "double") and value is not None:
-        return float(value)
-    return value
-
-
-def resolving_reader(writer: Any, reader: Any) -> Reader:
-    """Reader for values written with ``writer`` and read as ``reader``.
-
-    Raises :class:`SchemaError` when the two schemas cannot be resolved.
-    """
-    w = writer if isinstance(writer, dict) else parse_schema(writer)
-    r = reader if isinstance(reader, dict) else parse_schema(reader)
-    return _compile(w, r, {})
-
-
-def _compile(w: Any, r: Any, memo: dict) -> Reader:
-    key = (id(w), id(r))
-    if key in memo:
-        cell = memo[key]
-        return lambda buf, pos: cell[0](buf, pos)
-    cell: list = [None]
-    memo[key] = cell
-    cell[0] = _build(w, r, memo)
-    return cell[0]
-
-
-def _build(w: Any, r: Any, memo: dict) -> Reader:
-    wk, rk = _kind(w), _kind(r)
-    if wk == "union":
-        branches: list[Reader | None] = []
-        for b in w["branches"]:
-            try:
-                branches.append(_compile(b, r, memo))
-            except SchemaError:
-                branches.append(None)
-
-        def read_union(buf: bytes, pos: int) -> tuple[Any, int]:
-            idx, pos = _read_long(buf, pos)
-            if idx < 0 or idx >= len(branches) or branches[idx] is None:
-                raise DecodeError("bad union branch")
-            return branches[idx](buf, pos)
-        return read_union
-    if rk == "union":
-        for b in r["branches"]:
-            if _matches(w, b):
-                return _compile(w, b, memo)
-        raise SchemaError("writer type matches no reader branch")
-    if not _matches(w, r):
-        raise SchemaError(f"cannot read {wk} as {rk}")
-    if wk in PRIMITIVES:
-        base = _PRIMITIVE_READERS[wk]
-        if wk in ("int", "long") and rk in ("float", "double"):
-            return lambda buf, pos: (lambda v: (float(v[0]), v[1]))(base(buf, pos))
-        if wk == "float" and rk == "double":
-            return base
-        if wk == "bytes" and rk == "string":
-            def read_text(buf: bytes, pos: int) -> tuple[str, int]:
-                raw, pos = _read_bytes(buf, pos)
-                try:
-                    return raw.decode("utf-8"), pos
-                except UnicodeDecodeError as exc:
-                    raise DecodeError("invalid UTF-8") from exc
-            return read_text
-        if wk == "string" and rk == "bytes":
-            return _read_bytes
-        return base
-    if wk == "fixed":
-        if w["size"] != r["size"]:
-            raise SchemaError("fixed sizes differ")
-        return _fixed_reader(w["size"])
-    if wk == "enum":
-        symbols = w["symbols"]
-        allowed = set(r["symbols"])
-        fallback = r.get("default")
-
-        def read_enum(buf: bytes, pos: int) -> tuple[str, int]:
-            idx, pos = _read_int(buf, pos)
-            if idx < 0 or idx >= len(symbols):
-                raise DecodeError("bad enum index")
-            sym = symbols[idx]
-            if sym not in allowed:
-                if fallback is None:
-                    raise DecodeError("enum symbol unknown to reader")
-                sym = fallback
-            return sym, pos
-        return read_enum
-    if wk in ("array", "map"):
-        inner = _compile(w["items"] if wk == "array" else w["values"],
-                         r["items"] if wk == "array" else r["values"], memo)
-        is_map = wk == "map"
-
-        def read_blocks(buf: bytes, pos: int) -> tuple[Any, int]:
-            out: Any = {} if is_map else []
-            while True:
-                count, pos = _read_long(buf, pos)
-                if count == 0:
-                    return out, pos
-                if count < 0:
-                    count = -count
-                    _, pos = _read_long(buf, pos)
-                if count > len(buf):
-                    raise DecodeError("bad block count")
-                for _ in range(count):
-                    if is_map:
-                        k, pos = _read_string(buf, pos)
-                        out[k], pos = inner(buf, pos)
-                    else:
-                        v, pos = inner(buf, pos)
-                        out.append(v)
-        return read_blocks
-    # records
-    reader_fields = {f["name"]: f for f in r["fields"]}
-    steps: list[tuple[str | None, Reader]] = []
-    for f in w["fields"]:
-        target = reader_fields.get(f["name"])
-        if target is None:
-            steps.append((None, _compile(f["type"], f["type"], memo)))
+    """A schema, or a pair of writer and reader schema, that can't be used."""
+
+
+@dataclass(frozen=True)
+class Field:
+    """One field: a record's fields, or the kind of a plain value."""
+
+    name: str
+    kind: str
+    fields: tuple[Field, ...] = ()
+    null_branch: int | None = None
+    has_default: bool = False
+    default: object = None
+
+
+def _field(name: str, declared, **options) -> Field:
+    if isinstance(declared, dict) and declared["type"] != "record":
+        return _field(name, declared["type"], **options)
+    if isinstance(declared, dict):
+        return Field(name, "record", record_fields(declared), **options)
+    if isinstance(declared, list):
+        if len(declared) != 2 or "null" not in declared:
+            raise SchemaError("only unions of null and one other type are supported")
+        null_branch = declared.index("null")
+        found = _field(name, declared[1 - null_branch], null_branch=null_branch, **options)
+        if found.kind == "record":
+            raise SchemaError("nullable records are not supported")
+        return found
+    if declared not in SPARK_TYPES:
+        raise SchemaError(f"unsupported type {declared!r}")
+    return Field(name, declared, **options)
+
+
+def record_fields(schema: str | dict) -> tuple[Field, ...]:
+    """The fields of a record schema, in the order in which they are written."""
+    declared = json.loads(schema) if isinstance(schema, str) else schema
+    if not isinstance(declared, dict) or declared.get("type") != "record":
+        raise SchemaError("a message must be a record")
+    return tuple(_field(f["name"], f["type"], has_default="default" in f, default=f.get("default"))
+                 for f in declared["fields"])
+
+
+def spark_type(schema: str | dict) -> T.StructType:
+    """The struct that a record of the schema is read into."""
+    def struct(fields: tuple[Field, ...]) -> T.StructType:
+        return T.StructType([
+            T.StructField(f.name, struct(f.fields) if f.kind == "record" else SPARK_TYPES[f.kind])
+            for f in fields])
+    return struct(record_fields(schema))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _step(after: Column, value: Column) -> Column:
+    return F.struct(after.cast("int").alias("after"), value.alias("value"))
+
+
+def _long(bits: int) -> Column:
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("long")
+
+
+def _number(body: Column, at: Column, kind: str) -> Column:
+    """The zigzag number at a position: seven bits a byte, the lowest first, with the
+    high bit set on all but the last byte."""
+    def five_bytes(start: Column) -> Column:
+        digits = F.rpad(F.hex(F.substring(body, start, F.lit(5))), 10, "0")
+        return F.conv(digits, 16, 10).cast("long")
+
+    if kind == "long":
+        return _once(five_bytes(at), lambda low: _once(
+            five_bytes(at + 5), lambda high: _number_in([low, high], at, kind)))
+    return _once(five_bytes(at), lambda low: _number_in([low], at, kind))
+
+
+def _number_in(parts: list[Column], at: Column, kind: str) -> Column:
+    """The number that starts the given runs of five bytes."""
+    size, barred_last = NUMBER_BYTES[kind]
+    bits = found = None
+    for i in range(size):
+        part, low_bit = parts[i // 5], 8 * (4 - i % 5)
+        left = 7 * i - low_bit
+        moved = F.shiftleft(part, left) if left >= 0 else F.shiftrightunsigned(part, -left)
+        seven = moved.bitwiseAND(_long((0x7F << 7 * i) % (1 << 64)))
+        bits = seven if bits is None else bits.bitwiseOR(seven)
+        number = F.shiftrightunsigned(bits, 1).bitwiseXOR(-bits.bitwiseAND(_long(1)))
+        barred = (barred_last if i == size - 1 else 0x80) << low_bit
+        ends = part.bitwiseAND(_long(barred)) == _long(0)
+        step = _step(at + i + 1, number)
+        found = F.when(ends, step) if found is None else found.when(ends, step)
+    return found
+
+
+def _text(body: Column, at: Column) -> Column:
+    def decoded(size: Column) -> Column:
+        start, length = size["after"], size["value"]
+        text = F.substring(body, start, length.cast("int")).cast("string")
+        return F.when((length >= 0) & (length <= F.length(body) - start + 1) & F.is_valid_utf8(text),
+                      _step(start + length, text))
+
+    return _once(_number(body, at, "int"), decoded)
+
+
+def _plain(body: Column, at: Column, field: Field) -> Column:
+    if field.kind == "string":
+        return _text(body, at)
+    return _once(_number(body, at, field.kind),
+                 lambda n: F.when(n.isNotNull(),
+                                  _step(n["after"], n["value"].cast(SPARK_TYPES[field.kind]))))
+
+
+def _value(body: Column, at: Column, field: Field) -> Column:
+    if field.null_branch is None:
+        return _plain(body, at, field)
+    return _once(_number(body, at, "int"), lambda branch: F.when(
+        branch["value"] == field.null_branch,
+        _step(branch["after"], F.lit(None).cast(SPARK_TYPES[field.kind]))).when(
+        branch["value"] == 1 - field.null_branch, _plain(body, branch["after"], field)))
+
+
+def _plain_fields(fields: tuple[Field, ...], path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], Field]]:
+    found = []
+    for f in fields:
+        inner = (*path, f.name)
+        found += _plain_fields(f.fields, inner) if f.kind == "record" else [(inner, f)]
+    return found
+
+
+def _check_readable(writer: tuple[Field, ...], reader: tuple[Field, ...]) -> None:
+    written = {f.name: f for f in writer}
+    for field in reader:
+        source = written.get(field.name)
+        if source is None:
+            if field.kind == "record" or not field.has_default:
+                raise SchemaError(f"reader field {field.name!r} has no default")
+        elif field.kind == source.kind == "record":
+            _check_readable(source.fields, field.fields)
+        elif field.kind != source.kind and (source.kind, field.kind) != ("int", "long"):
+            raise SchemaError(f"cannot read {source.kind} as {field.kind}")
+        elif source.null_branch is not None and field.null_branch is None:
+            raise SchemaError(f"field {field.name!r} can be null but its reader's can't")
+
+
+def read_record(body: Column, start: int, writer: str, reader: str) -> Column:
+    """The record that fills ``body`` from byte ``start`` (from 1) to its end, written
+    under one schema and read under another; NULL unless it is exactly one record."""
+    wanted = record_fields(reader)
+    written = record_fields(writer)
+    _check_readable(written, wanted)
+
+    def struct(fields: tuple[Field, ...], values: dict, path: tuple[str, ...] = ()) -> Column:
+        columns = []
+        for f in fields:
+            inner = (*path, f.name)
+            if f.kind == "record":
+                column = struct(f.fields, values, inner)
+            else:
+                column = values.get(inner, F.lit(f.default)).cast(SPARK_TYPES[f.kind])
+            columns.append(column.alias(f.name))
+        return F.struct(*columns)
+
+    def rest(fields: list, at: Column, values: dict) -> Column:
+        if not fields:
+            return F.when(at == F.length(body) + 1, struct(wanted, values))
+        (path, field), *later = fields
+        return _once(_value(body, at, field),
+                     lambda step: rest(later, step["after"], {**values, path: step["value"]}))
+
+    return rest(_plain_fields(written), F.lit(start), {})
+
+
+def _number_digits(number: Column) -> Column:
+    """Hex digits of a zigzag number."""
+    size, _ = NUMBER_BYTES["long"]
+
+    def digits(bits: Column) -> Column:
+        parts = []
+        for i in range(size):
+            left = F.shiftrightunsigned(bits, 7 * i)
+            more = F.shiftrightunsigned(left, 7) != 0
+            byte = left.bitwiseAND(F.lit(0x7F)) + F.when(more, 0x80).otherwise(0)
+            part = F.lpad(F.hex(byte), 2, "0")
+            parts.append(part if i == 0 else F.when(left != 0, part).otherwise(""))
+        return F.concat(*parts)
+
+    wide = number.cast("long")
+    return _once(F.shiftleft(wide, 1).bitwiseXOR(F.shiftright(wide, 63)), digits)
+
+
+def write_record(record: Column, schema: str) -> Column:
+    """The body of a struct column whose fields are named as in the schema. A NULL in
+    a field that can't be null stops the job."""
+    parts = []
+    for path, field in _plain_fields(record_fields(schema)):
+        value = record
+        for name in path:
+            value = value[name]
+        digits = _number_digits(value) if field.kind != "string" else F.concat(
+            _number_digits(F.octet_length(value)), F.hex(value))
+        if field.null_branch is None:
+            absent = F.raise_error(F.lit(f"{'.'.join(path)} can't be null")).cast("string")
         else:
-            steps.append((f["name"], _compile(f["type"], target["type"], memo)))
-    written = {f["name"] for f in w["fields"]}
-    defaults = {}
-    for f in r["fields"]:
-        if f["name"] not in written:
-            if f["default"] is _NO_DEFAULT:
-                raise SchemaError(f"reader field {f['name']!r} has no default")
-            defaults[f["name"]] = _default_value(f["type"], f["default"])
-    order = [f["name"] for f in r["fields"]]
-
-    def read_record(buf: bytes, pos: int) -> tuple[dict, int]:
-        got = dict(defaults)
-        for name, step in steps:
-            v, pos = step(buf, pos)
-            if name is not None:
-                got[name] = v
-        return {n: got[n] for n in order}, pos
-    return read_record
-
-
-def decode_exact(read: Reader, buf: bytes, start: int = 0) -> Any:
-    """Decode one value from ``buf[start:]``; every byte must be consumed."""
-    value, pos = read(buf, start)
-    if pos != len(buf):
-        raise DecodeError("trailing bytes")
-    return value
-
-
-# ------------------------------------------------------------- encoding
-
-Writer = Callable[[Any, bytearray], None]
-
-
-def _write_long(v: int, out: bytearray) -> None:
-    z = (v << 1) ^ (v >> 63)
-    z &= (1 << 64) - 1
-    while z >= 0x80:
-        out.append((z & 0x7F) | 0x80)
-        z >>= 7
-    out.append(z)
-
-
-def _write_bytes(v: bytes, out: bytearray) -> None:
-    _write_long(len(v), out)
-    out.extend(v)
-
-
-def _accepts(schema: Any, value: Any) -> bool:
-    k = _kind(schema)
-    if value is None:
-        return k == "null"
-    if k == "boolean":
-        return isinstance(value, bool)
-    if k in ("int", "long"):
-        return isinstance(value, int) and not isinstance(value, bool)
-    if k in ("float", "double"):
-        return isinstance(value, (int, float)) and not isinstance(value, bool)
-    if k in ("string", "enum"):
-        return isinstance(value, str)
-    if k in ("bytes", "fixed"):
-        return isinstance(value, (bytes, bytearray))
-    if k in ("record", "map"):
-        return isinstance(value, dict)
-    if k == "array":
-        return isinstance(value, (list, tuple))
-    return False
-
-
-def writer_for(schema: Any) -> Writer:
-    """Encoder of Python values (dicts for records) under ``schema``."""
-    s = schema if isinstance(schema, dict) else parse_schema(schema)
-    return _writer(s, {})
-
-
-def _writer(s: Any, memo: dict) -> Writer:
-    if id(s) in memo:
-        cell = memo[id(s)]
-        return lambda v, out: cell[0](v, out)
-    cell: list = [None]
-    memo[id(s)] = cell
-    cell[0] = _build_writer(s, memo)
-    return cell[0]
-
-
-def _build_writer(s: Any, memo: dict) -> Writer:
-    k = _kind(s)
-    if k == "null":
-        return lambda v, out: None
-    if k == "boolean":
-        return lambda v, out: out.append(1 if v else 0)
-    if k in ("int", "long"):
-        lo, hi = (INT_MIN, INT_MAX) if k == "int" else (LONG_MIN, LONG_MAX)
-
-        def write_integer(v: Any, out: bytearray) -> None:
-            if v is None or v < lo or v > hi:
-                raise ValueError(f"value {v!r} does not fit {k}")
-            _write_long(int(v), out)
-        return write_integer
-    if k == "float":
-        return lambda v, out: out.extend(struct.pack("<f", float(v)))
-    if k == "double":
-        return lambda v, out: out.extend(struct.pack("<d", float(v)))
-    if k == "bytes":
-        return lambda v, out: _write_bytes(bytes(v), out)
-    if k == "string":
-        return lambda v, out: _write_bytes(str(v).encode("utf-8"), out)
-    if k == "fixed":
-        size = s["size"]
-
-        def write_fixed(v: Any, out: bytearray) -> None:
-            if len(v) != size:
-                raise ValueError("fixed size mismatch")
-            out.extend(v)
-        return write_fixed
-    if k == "enum":
-        index = {sym: i for i, sym in enumerate(s["symbols"])}
-        return lambda v, out: _write_long(index[v], out)
-    if k == "array":
-        item = _writer(s["items"], memo)
-
-        def write_array(v: Any, out: bytearray) -> None:
-            if v:
-                _write_long(len(v), out)
-                for x in v:
-                    item(x, out)
-            out.append(0)
-        return write_array
-    if k == "map":
-        val = _writer(s["values"], memo)
-
-        def write_map(v: Any, out: bytearray) -> None:
-            if v:
-                _write_long(len(v), out)
-                for key, x in v.items():
-                    _write_bytes(str(key).encode("utf-8"), out)
-                    val(x, out)
-            out.append(0)
-        return write_map
-    if k == "union":
-        branches = [(b, _writer(b, memo)) for b in s["branches"]]
-
-        def write_union(v: Any, out: bytearray) -> None:
-            for i, (b, w) in enumerate(branches):
-                if _accepts(b, v):
-                    _write_long(i, out)
-                    w(v, out)
-                    return
-            raise ValueError(f"no union branch accepts {v!r}")
-        return write_union
-    fields = [(f["name"], _writer(f["type"], memo)) for f in s["fields"]]
-
-    def write_record(v: Any, out: bytearray) -> None:
-        for name, w in fields:
-            w(v.get(name) if v is not None else None, out)
-    return write_record
-
-
-def encode(write: Writer, value: Any) -> bytes:
-    out = bytearray()
-    write(value, out)
-    return bytes(out)
+            absent = _number_digits(F.lit(field.null_branch))
+            digits = F.concat(_number_digits(F.lit(1 - field.null_branch)), digits)
+        parts.append(F.when(value.isNull(), absent).otherwise(digits))
+    return F.unhex(F.concat(*parts))

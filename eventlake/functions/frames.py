@@ -54,9 +54,13 @@ def unframe_messages(records: DataFrame, value: str = "value",
     )
 
 
-def frame_messages(body: Column | str, schema_id: int) -> Column:
-    """Prefix Avro bodies with the magic byte and a 4-byte big-endian id."""
+def frame_prefix(schema_id: int) -> bytes:
+    """Magic byte and big-endian schema id, as every framed value starts."""
     if not 0 <= schema_id < 1 << 32:
         raise ValueError("schema id must fit in four unsigned bytes")
-    prefix = bytes([MAGIC_BYTE]) + schema_id.to_bytes(4, "big")
-    return F.concat(F.unhex(F.lit(prefix.hex())), _col(body))
+    return bytes([MAGIC_BYTE]) + schema_id.to_bytes(4, "big")
+
+
+def frame_messages(body: Column | str, schema_id: int) -> Column:
+    """Prefix Avro bodies with the magic byte and a 4-byte big-endian id."""
+    return F.concat(F.unhex(F.lit(frame_prefix(schema_id).hex())), _col(body))

@@ -1,35 +1,21 @@
-"""Avro payload decoding and encoding as Arrow-batched UDFs.
+"""Payloads of framed values, decoded and encoded with registered schemas.
 
-Each framed value names the registered schema its body was written with; a
-decode resolves that writer schema against the subject's latest (reader)
-schema. Schemas come from a registry table (``schema_id, subject, version,
-schema``). A subject has a handful of versions, so its schemas are read to
-the driver behind an explicit size check and shipped inside the UDF.
-
-When Spark's own Avro functions are on the classpath they could replace the
-codec, but they bind one writer schema per expression; the per-frame writer
-lookup here is what mixed-version topics need.
+Each framed value names the registered schema its body was written with; it is read
+under the subject's latest schema. Schemas come from a registry table (``schema_id,
+subject, version, schema``). A subject has a handful of versions, which the expressions
+are generated from.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions import avro
-from eventlake.functions.frames import frame_messages
-
-# Executors may not have this package installed; ship the codec by value
-# inside the pickled UDFs instead of importing it on the workers.
-cloudpickle.register_pickle_by_value(avro)
-
-# Distinct payloads remembered per Arrow batch while decoding.
-MEMO_LIMIT = 50_000
+from eventlake.functions.frames import frame_messages, frame_prefix
 
 
 @dataclass(frozen=True)
@@ -42,7 +28,7 @@ class SubjectSchemas:
     writers: dict[int, str] = field(default_factory=dict)
 
     @property
-    def reader_type(self) -> T.DataType:
+    def reader_type(self) -> T.StructType:
         return avro.spark_type(self.latest_schema)
 
 
@@ -54,100 +40,33 @@ def subject_schemas(registry: DataFrame, subject: str) -> SubjectSchemas:
     if not rows:
         raise ValueError(f"no registered schema for subject {subject!r}")
     latest = max(rows, key=lambda r: r["version"])
-    # Reject schemas the codec cannot map before any job starts.
-    avro.spark_type(latest["schema"])
     return SubjectSchemas(subject, int(latest["schema_id"]), latest["schema"],
                           {int(r["schema_id"]): r["schema"] for r in rows})
 
 
-def decoded_type(schemas: SubjectSchemas) -> T.StructType:
-    return T.StructType([
-        T.StructField("decoded", T.BooleanType(), False),
-        T.StructField("payload", schemas.reader_type, True),
-    ])
-
-
-def payload_decoder(schemas: SubjectSchemas):
-    """Pandas UDF: framed value -> struct<decoded boolean, payload reader type>.
-
-    ``decoded`` is true for a NULL value (NULL payload) and for a value that
-    is byte 0x00, the id of one of the subject's schemas, and exactly one
-    valid body under it; otherwise false with a NULL payload.
-    """
-    writers = dict(schemas.writers)
-    reader_schema = schemas.latest_schema
-    compile_reader = avro.resolving_reader
-    decode_exact = avro.decode_exact
-    decode_error = avro.DecodeError
-    schema_error = avro.SchemaError
-
-    @F.pandas_udf(decoded_type(schemas))
-    def decode(values: pd.Series) -> pd.DataFrame:
-        reader = avro.parse_schema(reader_schema)
-        readers = {}
-        for sid, text in writers.items():
-            try:
-                readers[sid] = compile_reader(text, reader)
-            except schema_error:
-                readers[sid] = None
-        # Bodies repeat heavily (a few field combinations), so each distinct
-        # value in a batch is decoded once.
-        memo: dict[bytes, tuple[bool, object]] = {None: (True, None)}
-        ok: list[bool] = []
-        out: list = []
-        for v in values:
-            hit = memo.get(v)
-            if hit is None:
-                read = readers.get(int.from_bytes(v[1:5], "big")) \
-                    if len(v) >= 5 and v[0] == 0 else None
-                hit = (False, None)
-                if read is not None:
-                    try:
-                        hit = (True, decode_exact(read, v, 5))
-                    except decode_error:
-                        pass
-                if len(memo) < MEMO_LIMIT:
-                    memo[v] = hit
-            ok.append(hit[0])
-            out.append(hit[1])
-        return pd.DataFrame({"decoded": ok, "payload": out})
-
-    # Evaluated once per row: without this Catalyst may copy the call into
-    # both a filter and the projection above it.
-    return decode.asNondeterministic()
-
-
 def decode_payloads(records: DataFrame, schemas: SubjectSchemas,
                     value: str = "value") -> DataFrame:
-    """Add ``decoded`` and the typed ``payload`` decoded from framed values."""
-    decode = payload_decoder(schemas)
-    return (records.withColumn("_decoded", decode(F.col(value)))
-            .withColumn("decoded", F.col("_decoded.decoded"))
-            .withColumn("payload", F.col("_decoded.payload"))
-            .drop("_decoded"))
-
-
-def payload_encoder(schema_json: str):
-    """Pandas UDF: JSON text of a record -> Avro binary body under the schema."""
-    make_writer = avro.writer_for
-    encode = avro.encode
-
-    @F.pandas_udf(T.BinaryType())
-    def encode_json(docs: pd.Series) -> pd.Series:
-        import json
+    """Add ``decoded`` and the typed ``payload`` of framed values.
 
-        write = make_writer(schema_json)
-        return pd.Series([None if d is None else encode(write, json.loads(d)) for d in docs])
-
-    return encode_json
-
-
-def encode_payloads(record: Column, schema_json: str) -> Column:
-    """Avro body of a struct column under ``schema_json`` (field names match)."""
-    avro.spark_type(schema_json)
-    return payload_encoder(schema_json)(F.to_json(record))
+    ``decoded`` is true for a NULL value (NULL payload) and for a value that is byte
+    0x00, the id of one of the subject's schemas, and exactly one valid body under it;
+    otherwise false with a NULL payload. So is a value whose schema the latest one
+    can't read.
+    """
+    framed = F.col(value)
+    payload = F.lit(None).cast(schemas.reader_type)
+    for schema_id, writer in schemas.writers.items():
+        prefix = frame_prefix(schema_id)
+        try:
+            body = avro.read_record(framed, len(prefix) + 1, writer, schemas.latest_schema)
+        except avro.SchemaError:
+            continue
+        named = F.substring(framed, 1, len(prefix)) == F.unhex(F.lit(prefix.hex()))
+        payload = F.when(named, body).otherwise(payload)
+    return (records.withColumn("payload", payload)
+            .withColumn("decoded", framed.isNull() | F.col("payload").isNotNull()))
 
 
 def encode_framed(record: Column, schemas: SubjectSchemas) -> Column:
     """Framed value of a struct column under the subject's latest schema."""
-    return frame_messages(encode_payloads(record, schemas.latest_schema), schemas.latest_id)
+    return frame_messages(avro.write_record(record, schemas.latest_schema), schemas.latest_id)

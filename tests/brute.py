@@ -9,8 +9,6 @@ import re
 
 import pandas as pd
 
-from eventlake.functions import avro
-
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$")
 
 
@@ -33,22 +31,43 @@ def instant(text):
     return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
+def number(body, at):
+    """The zigzag number at ``at`` and the position after it."""
+    bits = shift = 0
+    while True:
+        bits |= (body[at] & 0x7F) << shift
+        shift += 7
+        at += 1
+        if body[at - 1] < 0x80:
+            return (bits >> 1) ^ -(bits & 1), at
+
+
 def decoder(tables_dir):
+    """Reads event values: two numbers and, from version 2 on, a channel or null."""
     reg = pd.read_parquet(f"{tables_dir}/schema_versions.parquet")
-    sub = reg[reg.subject == "filing.transmitted-value"]
-    latest = sub.sort_values("version").iloc[-1]["schema"]
-    readers = {int(r.schema_id): avro.resolving_reader(r.schema, latest) for r in sub.itertuples()}
+    reg = reg[reg.subject == "filing.transmitted-value"]
+    versions = dict(zip(reg.schema_id, reg.version))
 
     def decode(v):
         if v is None:
             return True, None
         v = bytes(v)
-        if len(v) < 5 or v[0] != 0 or int.from_bytes(v[1:5], "big") not in readers:
+        version = versions.get(int.from_bytes(v[1:5], "big")) if len(v) >= 5 and v[0] == 0 else None
+        if version is None:
             return False, None
         try:
-            return True, avro.decode_exact(readers[int.from_bytes(v[1:5], "big")], v, 5)
-        except avro.DecodeError:
+            product, at = number(v, 5)
+            company, at = number(v, at)
+            channel = None
+            if version > 1:
+                branch, at = number(v, at)
+                if branch == 1:
+                    size, at = number(v, at)
+                    channel, at = v[at:at + size].decode("utf-8"), at + size
+        except (IndexError, UnicodeDecodeError):
             return False, None
+        data = {"product_code": product, "company_code": company, "channel": channel}
+        return (True, {"data": data}) if at == len(v) else (False, None)
     return decode
 
 
