@@ -50,8 +50,9 @@ AUDIT_SCHEMA = T.StructType([
 INITIAL_BATCH = -1
 
 
-def current_table(spark: SparkSession, root: str, guarded: bool = False) -> ManifestTable:
-    return ManifestTable(spark, f"{root}/table", GUARDED_SCHEMA if guarded else CURRENT_SCHEMA)
+def current_table(spark: SparkSession, root: str, guarded: bool = False,
+                  name: str | None = None) -> ManifestTable:
+    return ManifestTable(spark, f"{root}/table", GUARDED_SCHEMA if guarded else CURRENT_SCHEMA, name)
 
 
 def batch_winners(events: DataFrame) -> DataFrame:
@@ -82,17 +83,18 @@ def merge_winners(target: DataFrame, winners: DataFrame, guarded: bool) -> DataF
 def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint: str,
                       initial: DataFrame | None = None, guarded: bool = False,
                       on_batch_written: Callable[[int], None] | None = None,
-                      dedup_horizon: str | None = None) -> RunResult:
+                      dedup_horizon: str | None = None, name: str | None = None) -> RunResult:
     """One upsert run over the files landed since the last run.
 
     ``initial`` is the table before the first run (e.g. existing profiles).
     ``on_batch_written(batch_id)`` is called after a batch's table write,
     before its progress is committed (an observation point for operators).
     ``dedup_horizon`` bounds the id state by landing time (see
-    ``stream_dedup``); by default every id is remembered.
+    ``stream_dedup``); by default every id is remembered. ``name`` is a catalog
+    view that follows the table.
     """
     use_streaming_defaults(spark)
-    table = current_table(spark, root, guarded)
+    table = current_table(spark, root, guarded, name)
     if not table.exists():
         start = initial if initial is not None else spark.createDataFrame([], table.schema)
         if guarded and "event_time" not in start.columns:
@@ -105,11 +107,15 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        base = table.version()
+        if base.holds(batch_id):
+            consume(batch)
+            return
         if table.is_committed(batch_id):
             consume(batch)
         else:
             winners = batch_winners(batch).persist()
-            target = table.read()
+            target = table.read(base)
             audit_folder = f"{audit_root}/batch={batch_id}"
             if not fs.exists(session, f"{audit_folder}/_SUCCESS"):
                 (winner_actions(winners, target)
@@ -118,7 +124,7 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
                  .write.mode("overwrite").parquet(audit_folder))
             table.write_batch(merge_winners(target, winners, guarded), batch_id)
             winners.unpersist()
-        table.publish(table.batch_files(batch_id))
+        table.publish(table.batch_files(batch_id), base, batch_id)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 

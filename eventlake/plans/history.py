@@ -27,19 +27,20 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def history_table(spark: SparkSession, root: str) -> ManifestTable:
-    return ManifestTable(spark, root, HISTORY_SCHEMA)
+def history_table(spark: SparkSession, root: str, name: str | None = None) -> ManifestTable:
+    return ManifestTable(spark, root, HISTORY_SCHEMA, name)
 
 
 def run_history(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                dedup_horizon: str | None = None) -> RunResult:
+                dedup_horizon: str | None = None, name: str | None = None) -> RunResult:
     """One history run over the files landed since the last run.
 
     ``dedup_horizon`` bounds the id state by landing time (see
-    ``stream_dedup``); by default every id is remembered.
+    ``stream_dedup``); by default every id is remembered. ``name`` is a catalog
+    view that follows the table.
     """
     use_streaming_defaults(spark)
-    table = history_table(spark, root)
+    table = history_table(spark, root, name)
     if not table.exists():
         table.publish([])
     events = stream_dedup(json_lines_stream_scan(spark, landing)

@@ -6,6 +6,8 @@ version folders are there); data is always read and written by Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -57,17 +59,20 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; fails if it exists. Written beside its
-    final name and renamed into place, so readers never see half a file."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Create a small UTF-8 file. It is written beside its final name and renamed into
+    place in one step, so readers never see half a file, and of two writers one fails.
+    With ``replace`` it takes the place of an earlier file."""
     p, fs = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.inprogress")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    tmp = hadoop.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
     out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
-
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.valueOf("OVERWRITE" if replace else "NONE")
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), options)

@@ -1,26 +1,32 @@
 """Tables published through file manifests.
 
-A table here is Parquet data plus a *manifest*: the list of the table's live
-data files, one full path per line, as outside engines (Hive-compatible
-symlink tables in Athena, Presto, Trino) read it. Every publish writes a new
-manifest version beside the old ones and never edits data in place, so a
-reader always sees a whole version:
+A table here is Parquet data plus versions, each the list of the table's live data
+files and the last micro-batch in it. Every publish adds a version and never edits
+data in place, so a reader always sees a whole one:
 
     <root>/data/batch=<n>/       files written by micro-batch n
     <root>/compacted/c=<id>/     files written by a compaction
-    <root>/manifest/v=<k>/       manifest version k (latest is live)
-
-Appends add a batch's files to the manifest, an upsert replaces it with its
-new snapshot, a compaction replaces it with fewer, larger files. Batch
-folders are written once (a replay finds the commit marker and skips), so
-replays are idempotent. The file list lives on the driver, as Spark's own
-file index does; data never does.
+    <root>/versions/<k>.json     version k (the greatest is live)
+    <root>/manifest/manifest     the live version's files, one full path a line
+
+Outside engines read the manifest, whose place never changes (Hive-compatible symlink
+tables in Athena, Presto, Trino). Spark sessions that share a catalog can read the
+view that a table is given a name for.
+
+Appends add a batch's files, an upsert replaces the list with its new snapshot, a
+compaction replaces it with fewer, larger files. A batch that a version already holds
+is not applied again, and a publish fails if the table changed since its writer read
+it. One table takes its batches from one checkpoint. The file list lives on the driver,
+as Spark's own file index does; data never does.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,74 +69,121 @@ def consume(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
+class TableChanged(RuntimeError):
+    """Another writer published the table first; read it again and retry."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """One published state of a table; number 0 is before the first publish."""
+
+    number: int = 0
+    files: tuple[str, ...] = ()
+    last_batch: int | None = None
+
+    def holds(self, batch_id: int) -> bool:
+        return self.last_batch is not None and batch_id <= self.last_batch
+
+
 class ManifestTable:
-    """A Parquet table whose live files are listed by a versioned manifest."""
+    """A Parquet table whose live files are listed by its latest version.
+
+    With ``name``, a catalog view of that name follows the live files.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 name: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.name = name
 
     # -- versions -------------------------------------------------------
-    @property
-    def manifest_root(self) -> str:
-        return f"{self.root}/manifest"
+    def version_numbers(self) -> list[int]:
+        return sorted(int(n.removesuffix(".json"))
+                      for n in fs.list_names(self.spark, f"{self.root}/versions")
+                      if n.endswith(".json") and not n.startswith("."))
 
     def latest_version(self) -> int | None:
-        versions = [int(n[2:]) for n in fs.list_names(self.spark, self.manifest_root)
-                    if n.startswith("v=")]
-        return max(versions) if versions else None
-
-    def manifest_location(self, version: int | None = None) -> str | None:
-        v = self.latest_version() if version is None else version
-        return None if v is None else f"{self.manifest_root}/v={v:08d}"
+        return max(self.version_numbers(), default=None)
+
+    def version(self, number: int | None = None) -> Version:
+        """A published version, the live one by default."""
+        number = self.latest_version() if number is None else number
+        if number is None:
+            return Version()
+        found = json.loads(fs.read_text(self.spark, self._version_path(number)))
+        return Version(number, tuple(found["files"]), found["last_batch"])
+
+    def version_after(self, batch_id: int) -> Version:
+        """The table as it stood once a batch was in it, before any later batch."""
+        for number in reversed(self.version_numbers()):
+            found = self.version(number)
+            if found.last_batch is None or found.last_batch <= batch_id:
+                return found
+        return Version()
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.root}/versions/{number:08d}.json"
 
     def live_files(self) -> list[str]:
-        """Paths listed by the latest manifest, in order."""
-        loc = self.manifest_location()
-        if loc is None:
-            return []
-        text = fs.read_text(self.spark, f"{loc}/{MANIFEST_FILE}")
-        return sorted({line for line in text.splitlines() if line})
+        """Paths listed by the latest version, in order."""
+        return list(self.version().files)
 
     def exists(self) -> bool:
         return self.latest_version() is not None
 
     # -- reading ----------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The table's rows, read from exactly the listed files."""
-        files = self.live_files()
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version (the live one by default), from exactly its files."""
+        return self._rows((version or self.version()).files)
+
+    def _rows(self, files: Sequence[str]) -> DataFrame:
         if not files:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*files)
 
-    def register_view(self, name: str) -> DataFrame:
-        """Expose the listed files as a temporary view for Spark readers."""
-        df = self.read()
-        df.createOrReplaceTempView(name)
-        return df
+    def publish_view(self, name: str) -> DataFrame:
+        """Point a catalog view at the live files. Each of their folders is live as a
+        whole, so the view names folders."""
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                            for f in self.schema)
+        folders = sorted({path.rsplit("/", 1)[0] for path in self.live_files()})
+        nothing = ", ".join(f"NULL AS `{f.name}`" for f in self.schema)
+        parts = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders] \
+            or [f"SELECT {columns} FROM (SELECT {nothing}) WHERE false"]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+        return self.spark.table(name)
 
     def external_table_ddl(self, name: str) -> str:
-        """Hive DDL of a symlink table over the latest manifest, for engines
-        that read manifests natively. (Spark reads it via :meth:`read`.)"""
+        """Hive DDL of a symlink table over the manifest, for engines that read
+        manifests natively. It stays right as the table changes."""
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in self.schema)
-        return SYMLINK_TABLE_DDL.format(name=name, columns=cols,
-                                        location=self.manifest_location() or self.manifest_root)
+        return SYMLINK_TABLE_DDL.format(name=name, columns=cols, location=f"{self.root}/manifest")
 
     # -- writing ----------------------------------------------------------
-    def publish(self, files: list[str]) -> bool:
-        """Write a new manifest version if the file set changed.
+    def publish(self, files: Sequence[str], base: Version | None = None,
+                last_batch: int | None = None) -> bool:
+        """Make ``files`` the live ones; False if they are already.
 
-        The manifest is a small list of paths, written from the driver as
-        one text file (file metadata, like Spark's own sink logs).
+        ``base`` is the version that the caller's work started from (the live one by
+        default). Raises :class:`TableChanged` if there is a later one. A version is a
+        small list of paths, written from the driver as Spark's own sink logs are.
         """
+        base = base or self.version()
         wanted = sorted(set(files))
-        if self.exists() and wanted == self.live_files():
-            return False
-        nxt = (self.latest_version() or 0) + 1
-        body = "".join(f"{p}\n" for p in wanted)
-        fs.write_text(self.spark, f"{self.manifest_root}/v={nxt:08d}/{MANIFEST_FILE}", body)
-        return True
+        last_batch = base.last_batch if last_batch is None else last_batch
+        changed = not base.number or (wanted, last_batch) != (list(base.files), base.last_batch)
+        if changed:
+            if (self.latest_version() or 0) != base.number:
+                raise TableChanged(self.root)
+            fs.write_text(self.spark, self._version_path(base.number + 1),
+                          json.dumps({"last_batch": last_batch, "files": wanted}))
+        fs.write_text(self.spark, f"{self.root}/manifest/{MANIFEST_FILE}",
+                      "".join(f"{p}\n" for p in wanted), replace=True)
+        if self.name:
+            self.publish_view(self.name)
+        return changed
 
     def batch_folder(self, batch_id: int) -> str:
         return f"{self.root}/data/batch={batch_id}"
@@ -157,35 +210,36 @@ class ManifestTable:
 
     def batch_rows(self, batch_id: int) -> DataFrame:
         """Rows a batch wrote (empty if it wrote none)."""
-        files = self.batch_files(batch_id)
-        if not files:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*files)
+        return self._rows(self.batch_files(batch_id))
 
     def append_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Append a batch's rows and publish them with the existing files."""
-        new_files = self.write_batch(df, batch_id)
-        self.publish(self.live_files() + new_files)
+        """Append a batch's rows, unless the table holds them already."""
+        base = self.version()
+        if base.holds(batch_id):
+            consume(df)
+            return
+        self.publish([*base.files, *self.write_batch(df, batch_id)], base, batch_id)
 
     def replace_with_batch(self, df: DataFrame, batch_id: int) -> None:
         """Make a batch's rows the whole table (a new snapshot)."""
-        self.publish(self.write_batch(df, batch_id))
+        base = self.version()
+        self.publish(self.write_batch(df, batch_id), base, batch_id)
 
     def compact(self, target_file_bytes: int = 128 * 1024 * 1024) -> None:
         """Rewrite the live files into fewer, larger ones, then publish them.
 
-        Rows are unchanged. The old files stay on storage (readers of the
-        previous manifest version keep working) but are no longer listed.
+        Rows are unchanged. The old files stay on storage (earlier versions stay
+        readable) but are no longer listed.
         """
-        files = self.live_files()
-        if not files:
+        base = self.version()
+        if not base.files:
             return
         sizes = dict(self._sizes())
-        total = sum(sizes.get(p, 0) for p in files)
-        n_out = max(1, min(len(files), math.ceil(total / target_file_bytes)))
+        total = sum(sizes.get(p, 0) for p in base.files)
+        n_out = max(1, min(len(base.files), math.ceil(total / target_file_bytes)))
         out = f"{self.root}/compacted/c={uuid.uuid4().hex[:12]}"
-        self.read().repartition(n_out).write.mode("errorifexists").parquet(out)
-        self.publish([p for p, _ in fs.data_files(self.spark, out)])
+        self.read(base).repartition(n_out).write.mode("errorifexists").parquet(out)
+        self.publish([p for p, _ in fs.data_files(self.spark, out)], base)
 
     def _sizes(self) -> list[tuple[str, int]]:
         return (fs.data_files(self.spark, f"{self.root}/data")

@@ -11,8 +11,9 @@ import pytest
 from eventlake.plans.current import (
     current_table, read_audit, run_current_state, run_summaries, stale_overwrites,
 )
-from eventlake.plans.history import compact_history, history_table, run_history
+from eventlake.plans.history import HISTORY_SCHEMA, compact_history, history_table, run_history
 from eventlake.sinks import fs
+from eventlake.sinks.tables import ManifestTable, TableChanged
 
 # Made-up user events. Times are hours of one day.
 RUN1 = [("e1", 10, "u1", "a"), ("e2", 11, "u1", "b"), ("e3", 10, "u2", "c"),
@@ -149,3 +150,61 @@ def test_manifest_lists_live_files_and_compaction(spark, work, landing):
     run_history(spark, landing, f"{work}/history", f"{work}/ck")
     assert table.read().count() == len(list(before.elements())) + 1
     assert "SymlinkTextInputFormat" in table.external_table_ddl("history_ext")
+    assert fs.read_text(spark, f"{work}/history/manifest/manifest").split() == table.live_files()
+
+
+def table_of(spark, work, name=None):
+    return ManifestTable(spark, f"{work}/t", HISTORY_SCHEMA, name)
+
+
+def events(spark, *ids):
+    return spark.createDataFrame([(i, None, None, None) for i in ids], HISTORY_SCHEMA)
+
+
+def ids(df):
+    return sorted(r["id"] for r in df.select("id").collect())
+
+
+def test_batch_replayed_after_compaction_is_not_added_again(spark, work):
+    table = table_of(spark, work)
+    table.append_batch(events(spark, "a", "b"), 0)
+    table.append_batch(events(spark, "c"), 1)
+    table.compact()
+    table.append_batch(events(spark, "c"), 1)
+    assert ids(table.read()) == ["a", "b", "c"]
+    assert ids(table.read(table.version_after(0))) == ["a", "b"]
+
+
+def test_half_written_batch_is_written_anew(spark, work):
+    table = table_of(spark, work)
+    # A made-up crash: data files without the marker of a finished write.
+    (events(spark, "a", "b").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(table.batch_folder(0)))
+    assert not table.is_committed(0)
+    table.append_batch(events(spark, "a", "b"), 0)
+    assert ids(table.read()) == ["a", "b"]
+
+
+def test_publish_from_an_old_version_is_refused(spark, work):
+    table = table_of(spark, work)
+    table.append_batch(events(spark, "a"), 0)
+    old = table.version()
+    table.append_batch(events(spark, "b"), 1)
+    with pytest.raises(TableChanged):
+        table.publish(old.files[:0], old)
+    assert ids(table.read()) == ["a", "b"]
+
+
+def test_catalog_view_follows_the_table(spark, work):
+    name = "followed_events"
+    table = table_of(spark, work, name)
+    try:
+        table.publish([])
+        assert spark.table(name).count() == 0
+        table.append_batch(events(spark, "a"), 0)
+        table.append_batch(events(spark, "b"), 1)
+        assert ids(spark.table(name)) == ["a", "b"]
+        table.compact()
+        assert ids(spark.table(name)) == ["a", "b"]
+    finally:
+        spark.sql(f"DROP VIEW IF EXISTS {name}")
