@@ -31,24 +31,24 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
-def topic_scan(spark: SparkSession, topic: str, format: str = "parquet",
+def topic_scan(spark: SparkSession, topic: str | None, format: str = "parquet",
                options: Mapping[str, str] | None = None,
                path: str | None = None) -> DataFrame:
-    """Stream the records of one topic from the earliest available position.
+    """Stream the records of a topic (all topics if None) from the earliest position.
 
     ``format="kafka"``: subscribes with headers on; connection and security
     settings (bootstrap servers, SASL, group id) come in ``options``.
     ``format="parquet"``: streams archived records under ``path`` (a folder;
-    ``options`` may carry e.g. ``pathGlobFilter``) and keeps ``topic``'s rows.
+    ``options`` may carry e.g. ``pathGlobFilter``) and keeps the topic's rows.
     """
     opts = dict(options or {})
     if format == "kafka":
         reader = (spark.readStream.format("kafka")
-                  .option("subscribe", topic)
+                  .option("subscribePattern" if topic is None else "subscribe", topic or ".*")
                   .option("startingOffsets", "earliest")
                   .option("includeHeaders", "true"))
         return reader.options(**opts).load()
     if path is None:
         raise ValueError("path is required for archived records")
     stream = spark.readStream.schema(RECORD_SCHEMA).options(**opts).format(format).load(path)
-    return stream.where(F.col("topic") == topic)
+    return stream if topic is None else stream.where(F.col("topic") == topic)
