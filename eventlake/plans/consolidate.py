@@ -18,24 +18,20 @@ from eventlake.sinks.files import partitioned_parquet_sink
 from eventlake.sources.files import parquet_stream_scan
 from eventlake.streaming.runner import RunResult, run_available
 
-# Files written per event date and run. Rows of a date are spread over this
-# many writers by a hash of the event id, so a date holding a large share of
-# a batch is still written in parallel.
-FILES_PER_DATE = 4
 
-
-def consolidate_stream(stream: DataFrame, files_per_date: int = FILES_PER_DATE) -> DataFrame:
-    """Cluster each date's rows into ``files_per_date`` writer tasks."""
-    bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_date))
-    return stream.repartition("date", bucket)
+def consolidate_stream(stream: DataFrame) -> DataFrame:
+    """Bring each date's rows together for writing. Adaptive execution splits a large
+    date over as many writers as its bytes need
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes`` each), at most one for each
+    task that read a part of it."""
+    return stream.hint("rebalance", "date")
 
 
 def run_consolidate(spark: SparkSession, staging: str, curated: str, checkpoint: str,
-                    schema: T.StructType | None = None,
-                    files_per_date: int = FILES_PER_DATE) -> RunResult:
+                    schema: T.StructType | None = None) -> RunResult:
     """One consolidation run over the staging files not yet copied."""
     use_streaming_defaults(spark)
-    stream = consolidate_stream(parquet_stream_scan(spark, staging, schema), files_per_date)
+    stream = consolidate_stream(parquet_stream_scan(spark, staging, schema))
     return run_available(partitioned_parquet_sink(stream, curated, ["date"], checkpoint))
 
 
