@@ -14,36 +14,42 @@ from rows import ODD, documents
 
 def plain_loss(corpus, words, text):
     """Mean loss of a text under a smoothed pair model of ``corpus``."""
-    number = {w: w for w in words}
-    chain = lambda t: ["<edge>", *(number.get(w, "<unknown>") for w in (t or "").lower().split()), "<edge>"]
+    chain = lambda t: ["<edge>", *(t or "").lower().split(), "<edge>"]
     pairs = Counter(p for t in corpus for p in zip(chain(t), chain(t)[1:]))
     single, before = Counter(), Counter()
     for (a, b), n in pairs.items():
         single[b] += n
         before[a] += n
-    total, size = sum(single.values()), len(words) + 2
+    total, size = sum(single.values()), len(words) + 1
     found = list(zip(chain(text), chain(text)[1:]))
     return sum(-math.log((pairs[a, b] + dm.BACKOFF * (single[b] + 1) / (total + size)) / (before[a] + dm.BACKOFF))
                for a, b in found) / len(found)
 
 
-def test_domain_scores_match_plain_counts(spark):
+def check_scores(scores, rows, target):
+    """Every word of both corpora counts, however rare."""
+    corpus = [t for _, t in rows]
+    words = {w for t in corpus + target for w in (t or "").lower().split()}
+    expected = sorted((str(i), len((t or "").split()) + 1, plain_loss(target, words, t), plain_loss(corpus, words, t))
+                      for i, t in rows)
+    got = sorted((str(r["doc_id"]), r["n_tokens"], r["target_loss"], r["background_loss"]) for r in scores)
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert np.array([r[2:] for r in got]) == pytest.approx(np.array([r[2:] for r in expected]), rel=1e-9)
+    assert all(r["difference"] == pytest.approx(r["target_loss"] - r["background_loss"]) for r in scores)
+
+
+@pytest.mark.parametrize("block_tokens", [dm.BLOCK_TOKENS, 5])
+def test_domain_scores_match_plain_counts(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(dm, "BLOCK_TOKENS", block_tokens)
     rows = [(i, t) for i, t, *_ in ODD] + [(50, "the cat sat on the mat"), (51, "the dog sat")]
-    target = ["the cat sat", None, "on the mat the cat"]
+    target = ["the cat sat", None, "on the mat the cat", "elsewhere unseen"]
     docs = documents(spark, rows)
-    scores = dm.with_domain_scores(docs, spark.createDataFrame([(t,) for t in target], "text string"), 20).collect()
-    words = dm.frequent_words(docs, 20)
-    counts = Counter(w for _, t in rows for w in (t or "").lower().split())
-    assert words == sorted(counts, key=lambda w: (-counts[w], w.encode()))[:20]
-    assert len(scores) == len(rows)
-    by_id = {r["doc_id"]: r for r in scores}
-    for i, text in rows[-2:] + [(2, ""), (4, "one")]:
-        r = by_id[i]
-        assert r["n_tokens"] == len((text or "").split()) + 1
-        assert r["target_loss"] == pytest.approx(plain_loss(target, words, text), rel=1e-4)
-        assert r["background_loss"] == pytest.approx(plain_loss([t for _, t in rows], words, text), rel=1e-4)
-        assert r["difference"] == pytest.approx(r["target_loss"] - r["background_loss"])
+    check_scores(dm.with_domain_scores(docs, spark.createDataFrame([(t,) for t in target], "text string")).collect(),
+                 rows, target)
+    chosen = spark.createDataFrame([(5,), (7,), (7,), (50,), (None,), (99,)], "doc_id long")
+    check_scores(dm.with_scores_towards(docs, chosen).collect(), rows, [t for i, t in rows if i in (5, 7, 50)])
     empty = documents(spark, [])
+    check_scores(dm.with_domain_scores(docs, empty).collect(), rows, [])
     assert dm.with_domain_scores(empty, empty).count() == 0
 
 
