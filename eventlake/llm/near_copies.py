@@ -33,6 +33,8 @@ MAX_DIFFERING_BITS = 3
 BLOCK = 2048
 #: Small buckets are compared together until they hold so many fingerprints.
 POOLED = 256
+#: A tile of comparisons is so many machine words wide, and has a row for each of their bits.
+TILE_LANES = 8
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -68,6 +70,26 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
+def _far_apart(planes: np.ndarray, flip: np.ndarray, max_bits: int) -> tuple[np.ndarray, int]:
+    """Which of a tile's pairs differ in more than ``max_bits`` bits, and how many
+    planes it took to tell: the tile is abandoned once all of them do."""
+    shape = (flip.shape[1], planes.shape[1])
+    n_counters = max_bits.bit_length()
+    bias = (1 << n_counters) - 1 - max_bits
+    ones = np.uint64(0xFFFFFFFFFFFFFFFF)
+    # Counters start at a bias, so that they overflow just beyond max_bits.
+    counters = [np.full(shape, ones if bias >> i & 1 else np.uint64(0)) for i in range(n_counters)]
+    far = np.zeros(shape, dtype=np.uint64)
+    for b in range(BITS):
+        carry = planes[b][None, :] ^ flip[b][:, None]
+        for i in range(n_counters):
+            counters[i], carry = counters[i] ^ carry, counters[i] & carry
+        far |= carry
+        if b % 8 == 7 and (far == ones).all():
+            break
+    return far, b + 1
+
+
 def close_pairs(fingerprints: np.ndarray, max_bits: int) -> np.ndarray:
     """Packed matrix of which fingerprints differ in at most ``max_bits`` bits.
 
@@ -75,34 +97,22 @@ def close_pairs(fingerprints: np.ndarray, max_bits: int) -> np.ndarray:
     the fingerprints vertically: word k of plane b has bit b of fingerprints
     64k to 64k+63. For every row, each plane is compared with that row's bit and
     the result added to counters that are themselves bit-sliced (carry-save
-    addition); a full counter overflows into ``far``. A block of rows is
-    abandoned once every distance in it has overflowed.
+    addition); a full counter overflows into ``far``. Rows and columns are cut
+    into tiles, so that those off the diagonal, where no fingerprint meets
+    itself, can be abandoned early.
     """
     n = len(fingerprints)
     lanes = -(-n // 64)
     bits = np.zeros((BITS, lanes * 64), dtype=np.uint8)
     bits[:, :n] = (fingerprints[None, :] >> np.arange(BITS, dtype=np.uint64)[:, None]) & np.uint64(1)
     planes = np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
-    n_counters = max_bits.bit_length()
-    bias = (1 << n_counters) - 1 - max_bits
-    ones = np.uint64(0xFFFFFFFFFFFFFFFF)
     out = np.zeros((n, lanes), dtype=np.uint64)
-    at_once = max(64, 4096 // lanes)
-    for begin in range(0, n, at_once):
-        rows = slice(begin, min(begin + at_once, n))
-        flip = bits[:, rows].astype(np.uint64) * ones
-        shape = (rows.stop - begin, lanes)
-        # Counters start at a bias, so that they overflow just beyond max_bits.
-        counters = [np.full(shape, ones if bias >> i & 1 else np.uint64(0)) for i in range(n_counters)]
-        far = np.zeros(shape, dtype=np.uint64)
-        for b in range(BITS):
-            carry = planes[b][None, :] ^ flip[b][:, None]
-            for i in range(n_counters):
-                counters[i], carry = counters[i] ^ carry, counters[i] & carry
-            far |= carry
-            if b % 16 == 15 and (far == ones).all():
-                break
-        out[rows] = ~far
+    for begin in range(0, n, 64 * TILE_LANES):
+        rows = slice(begin, min(begin + 64 * TILE_LANES, n))
+        flip = bits[:, rows].astype(np.uint64) * np.uint64(0xFFFFFFFFFFFFFFFF)
+        for lane in range(0, lanes, TILE_LANES):
+            columns = slice(lane, lane + TILE_LANES)
+            out[rows, columns] = ~_far_apart(planes[:, columns], flip, max_bits)[0]
     if n % 64:
         out[:, -1] &= np.uint64((1 << n % 64) - 1)
     return out

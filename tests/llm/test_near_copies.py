@@ -75,7 +75,7 @@ def test_one_document_of_each_group_stays_whole(spark):
     assert (5, "same text in rows") in rows and (None, "no id") in rows and (1, None) in rows
 
 
-@pytest.mark.parametrize("n", [1, 63, 64, 65, 700])
+@pytest.mark.parametrize("n", [1, 63, 64, 65, 700, 1100])
 @pytest.mark.parametrize("max_bits", [0, 1, 3, 4, 7])
 def test_bit_sliced_distances(n, max_bits):
     draw = np.random.default_rng(n)
@@ -87,6 +87,22 @@ def test_bit_sliced_distances(n, max_bits):
     assert (close.astype(bool) == expected).all()
 
 
+def test_tiles_off_the_diagonal_are_abandoned(monkeypatch):
+    taken, plain = [], nc._far_apart
+
+    def counted(*args):
+        far, planes = plain(*args)
+        taken.append(planes)
+        return far, planes
+
+    monkeypatch.setattr(nc, "_far_apart", counted)
+    draw = np.random.default_rng(1)
+    found = np.unique(draw.integers(0, 1 << 64, size=2048, dtype=np.uint64))
+    close = np.unpackbits(nc.close_pairs(found, 3).view(np.uint8), axis=1, bitorder="little")[:, :len(found)]
+    assert (close == (np.bitwise_count(found[:, None] ^ found[None, :]) <= 3)).all()
+    assert sum(n == nc.BITS for n in taken) == 4 and len(taken) == 16
+
+
 def test_every_close_pair_agrees_in_a_mask():
     draw = random.Random(3)
     for n in (10, 1 << 20, 1 << 30, 1 << 40):
