@@ -24,9 +24,12 @@ WEAK_KINDS = (
     ("key", r"(?<![A-Za-z0-9+/])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{32,}", 0, 32),
     ("endpoint", r"""(?<![a-z0-9+.-])[a-z][a-z0-9+.-]{1,20}://[^\x20\x09-\x0D"'<>]+""", 0, 8),
 )
+#: Matches endpoints, too, so that its group finds only keys that are no part of one.
+_FREE_KEY = ("key", f"{WEAK_KINDS[1][1]}|({WEAK_KINDS[0][1]})", 1, WEAK_KINDS[0][3])
 #: Parts of one credential start at most so many characters apart.
 SCOPE = 2000
-_ACCESS_MARK = "AKIA"
+#: Texts without any of these hold no parts that could be linked.
+_MARKS = ("AKIA", "://")
 MASK = "[SECRET]"
 _SPAN = "struct<start:int,place:int,end:int,kind:string>"
 
@@ -56,43 +59,62 @@ def _spans(df: DataFrame, kinds: tuple, first_place: int) -> DataFrame:
     return df
 
 
+def _may_link(text: Column) -> Column:
+    return text.contains(_MARKS[0]) | text.contains(_MARKS[1])
+
+
 def _text_key(text: Column) -> Column:
-    """Names a text. Only texts with an access key can have linked parts, and
-    only those need a key without collisions."""
-    return F.when(text.contains(_ACCESS_MARK), F.sha2(text, 256)).otherwise(F.hex(F.xxhash64(text)))
+    """Names a text. Only texts with an access key or an endpoint can have linked
+    parts, and only those need a key without collisions."""
+    return F.when(_may_link(text), F.sha2(text, 256)).otherwise(F.hex(F.xxhash64(text)))
 
 
 def linked_parts(docs: DataFrame) -> DataFrame:
     """Weak spans with complementary parts in scope, by ``text_key``.
 
-    A bare key counts near an access key identifier; an endpoint counts near an
-    identifier and a secret. Parts are joined by text and by cells as long as a
-    scope, with a part's own cell and both neighbours. A cell is summed up by its
-    first and last identifier and secret, which decide whether one is in scope, so
-    the join makes at most three rows for each part however many stand together.
+    A bare key counts near an access key identifier or an endpoint; an endpoint
+    counts near a secret, which is an assigned one or a bare key. A long path can
+    look like a key, so a key inside an endpoint counts only near an identifier.
+    Parts are joined by text and by cells as long as a scope, with a part's own cell
+    and both neighbours. A cell is summed up by its first and last part of each
+    role, which decide whether one is in scope, so the join makes at most three rows
+    for each part however many stand together.
     """
-    texts = (docs.select("text").where(F.col("text").contains(_ACCESS_MARK))
+    texts = (docs.select("text").where(_may_link(F.col("text")))
              .select(_text_key(F.col("text")).alias("text_key"), "text"))
-    found = _spans(_spans(texts, KINDS, 0), WEAK_KINDS, len(KINDS)).drop("text")
+    found = _spans(_spans(texts, KINDS, 0), WEAK_KINDS, len(KINDS)).withColumnRenamed("key", "any_key")
+    found = _spans(found, (_FREE_KEY,), len(KINDS)).drop("text")
     weak = [kind for kind, *_ in WEAK_KINDS]
-    found = found.where((F.size("access") > 0) & (sum(F.size(k) for k in weak) > 0)).dropDuplicates(["text_key"])
-    parts = written(found.select("text_key", F.explode(F.concat("assign", "access", *weak)).alias("part"))
-                    .select("text_key", "part", F.col("part.start").alias("start"), F.col("part.kind").alias("kind"),
+    has = lambda name: F.size(name) > 0
+    found = found.where((has("access") & has("any_key")) | (has("endpoint") & (has("assign") | has("any_key"))))
+    found = found.dropDuplicates(["text_key"]).withColumn("inner_key", F.array_except("any_key", "key"))
+
+    def with_role(name: str) -> Column:
+        return F.transform(name, lambda part: F.struct(part.alias("part"), F.lit(name).alias("role")))
+
+    roles = F.concat(*map(with_role, ("assign", "access", "key", "inner_key", "endpoint")))
+    parts = written(found.select("text_key", F.explode(roles).alias("found")).select("text_key", "found.*")
+                    .select("*", F.col("part.start").alias("start"),
                             F.floor(F.col("part.start") / SCOPE).alias("cell")), "parts")
 
-    def ends(name: str, *kinds: str) -> list[Column]:
-        start = F.when(F.col("kind").isin(*kinds), F.col("start"))
+    def ends(name: str, *roles: str) -> list[Column]:
+        start = F.when(F.col("role").isin(*roles), F.col("start"))
         return [F.min(start).alias(f"first_{name}"), F.max(start).alias(f"last_{name}")]
 
-    cells = parts.groupBy("text_key", "cell").agg(*ends("identifier", "access"), *ends("secret", "assign", "key"))
+    cells = parts.groupBy("text_key", "cell").agg(
+        *ends("identifier", "access"), *ends("secret", "assign", "key"), *ends("inner", "inner_key"),
+        *ends("endpoint", "endpoint"))
     near = lambda name: F.coalesce(F.bool_or(
         (F.abs(F.col(f"first_{name}") - F.col("start")) <= SCOPE)
         | (F.abs(F.col(f"last_{name}") - F.col("start")) <= SCOPE)), F.lit(False))
     around = F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)).alias("cell")
-    return (parts.where(F.col("kind").isin(*weak)).select("text_key", "part", "start", around)
-            .join(cells, ["text_key", "cell"]).groupBy("text_key", "part")
-            .agg(near("identifier").alias("identifier"), near("secret").alias("secret"))
-            .where(F.col("identifier") & ((F.col("part.kind") == "key") | F.col("secret")))
+    names = ("identifier", "secret", "inner", "endpoint")
+    key = F.col("identifier") | (F.col("endpoint") & (F.col("role") == "key"))
+    endpoint = F.col("secret") | (F.col("identifier") & F.col("inner"))
+    return (parts.where(F.col("part.kind").isin(*weak)).select("text_key", "part", "role", "start", around)
+            .join(cells, ["text_key", "cell"]).groupBy("text_key", "part", "role")
+            .agg(*[near(name).alias(name) for name in names])
+            .where(F.when(F.col("role") == "endpoint", endpoint).otherwise(key))
             .groupBy("text_key").agg(F.collect_list("part").alias("linked")))
 
 

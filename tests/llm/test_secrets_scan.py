@@ -16,6 +16,11 @@ CASES = [
     (25, ACCESS + " x" * 3000 + " " + BARE + " https://far.example/"),
     (26, f"{ACCESS} https://alone.example/ no secret here"),
     (27, f"token={'k' * 40}" + f" {ACCESS}" * 50),
+    (28, "password=hunter22 for https://store.example/x"),
+    (29, "password=hunter22" + " x" * 3000 + " https://store.example/x"),
+    (30, f"see https://store.example/{BARE} only"),
+    (31, f"{ACCESS} https://store.example/{BARE}"),
+    (32, f"{BARE} alone"),
 ]
 BASE = {
     "assign": re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A),
@@ -56,7 +61,9 @@ def test_weak_parts_count_only_with_the_others_in_scope(spark):
     spans = {r["doc_id"]: r["spans"] for r in ss.secret_report(documents(spark, CASES + CASES[:4])).collect()}
     kinds = {i: {s.split(":")[0] for s in text.split(",") if s} for i, text in spans.items()}
     assert {"key", "endpoint", "assign", "access"} <= kinds[23]
-    assert kinds[24] == set() and kinds[25] == {"access"} and kinds[26] == {"access"}
+    assert kinds[24] == {"key", "endpoint"} and kinds[25] == {"access", "key", "endpoint"} and kinds[26] == {"access"}
+    assert kinds[28] == {"assign", "endpoint"} and kinds[29] == {"assign"}
+    assert kinds[30] == set() == kinds[32] and kinds[31] == {"access", "key", "endpoint"}
     starts = [int(s.split(":")[1]) for s in spans[23].split(",")]
     assert starts == sorted(starts)
 
@@ -69,6 +76,8 @@ def test_masked_texts_keep_everything_else(spark):
     assert {(i, text) for i, text, *_ in ODD} <= texts
     by_id = dict(t for t in texts if t[0] is not None)
     assert by_id[23] == "😀 [SECRET] [SECRET] [SECRET] [SECRET]"
+    assert by_id[24] == "[SECRET] and [SECRET] without any other part"
+    assert by_id[28] == "[SECRET] for [SECRET]"
     assert by_id[26] == "[SECRET] https://alone.example/ no secret here"
     assert by_id[27] == "[SECRET]" + " [SECRET]" * 50
 
