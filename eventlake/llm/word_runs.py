@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words of the shortest run. Every run repeats its period at least once.
@@ -28,7 +29,7 @@ LEAST_WORDS = 12
 WORDS_AT_ONCE = 1 << 19
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
-_FOUND = "struct<runs:array<struct<start:long,length:long,period:long>>,collapsed:string>"
+_FOUND = "runs array<struct<start:long,length:long,period:long>>, collapsed string"
 
 
 def shared_prefixes(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,26 +163,30 @@ def _look_through(texts: list[list[str]], least: int) -> list[tuple[list, str]]:
     return out
 
 
-def word_runs(text: Column, least: int = LEAST_WORDS) -> Column:
-    """The ``runs`` (start, length and period in words) of a text, and the text
-    ``collapsed``: of each run only the first period is left, and single spaces part the
-    words. NULL and empty texts have no run and collapse to an empty text."""
+def with_word_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+    """doc_id, ``runs`` (start, length and period in words) and the text ``collapsed`` of
+    every row of ``docs``, repeated and NULL ids included.
+
+    Of each run only the first period is left in the collapsed text, and single spaces
+    part its words. NULL and empty texts have no run and collapse to an empty text.
+    """
     at_once = WORDS_AT_ONCE
 
-    @F.arrow_udf(_FOUND)
-    def look(texts: pa.Array) -> pa.Array:
-        found, waiting, held = [], [], 0
-        for value in texts:
-            waiting.append(_WORD.findall(value.as_py() or ""))
-            held += len(waiting[-1])
-            if held >= at_once:
-                found += _look_through(waiting, least)
-                waiting, held = [], 0
-        found += _look_through(waiting, least)
-        return pa.StructArray.from_arrays([pa.array([runs for runs, _ in found], pa.list_(_RUN)),
-                                           pa.array([text for _, text in found], pa.string())], ["runs", "collapsed"])
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            begin = held = 0
+            waiting: list[list[str]] = []
+            for i, value in enumerate(batch.column(1), 1):
+                waiting.append(_WORD.findall(value.as_py() or ""))
+                held += len(waiting[-1])
+                if held >= at_once or i == batch.num_rows:
+                    runs, texts = zip(*_look_through(waiting, least))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, i - begin), pa.array(runs, pa.list_(_RUN)),
+                                                      pa.array(texts, pa.string())], ["doc_id", "runs", "collapsed"])
+                    begin, held, waiting = i, 0, []
 
-    return look(text)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(look, f"doc_id {kind}, {_FOUND}")
 
 
 def run_report(docs: DataFrame) -> DataFrame:
@@ -190,7 +195,7 @@ def run_report(docs: DataFrame) -> DataFrame:
 
     Of equally long runs the first counts, then the one with the smaller period.
     """
-    found = docs.select("doc_id", word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    found = with_word_runs(docs)
     longest = F.array_max(F.transform("runs", lambda r: F.struct(
         r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
     lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))

@@ -6,10 +6,9 @@ import random
 from hashlib import sha256
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from eventlake.llm import word_runs as module
-from eventlake.llm.word_runs import find_runs, run_report, word_runs
+from eventlake.llm.word_runs import find_runs, run_report, with_word_runs
 from rows import ODD, documents
 
 
@@ -51,13 +50,13 @@ def test_texts_do_not_mix(spark, monkeypatch):
     draw = random.Random(3)
     texts = [[f"w{x}" for x in random_words(draw)] for _ in range(200)]
     rows = [(i, draw.choice([" ", "\n", " \t"]).join(words)) for i, words in enumerate(texts)]
-    found = documents(spark, rows).select("doc_id", word_runs(F.col("text")).alias("f")).collect()
+    found = with_word_runs(documents(spark, rows)).collect()
     for row in found:
         words = texts[row["doc_id"]]
         runs = by_definition(words, 12)
-        assert [tuple(r) for r in row["f"]["runs"]] == runs
+        assert [tuple(r) for r in row["runs"]] == runs
         gone = {k for start, length, period in runs for k in range(start + period, start + length)}
-        assert row["f"]["collapsed"] == " ".join(w for k, w in enumerate(words) if k not in gone)
+        assert row["collapsed"] == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
 def test_long_texts():
