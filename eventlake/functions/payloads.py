@@ -9,6 +9,7 @@ are generated from.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ def subject_schemas(registry: DataFrame, subject: str) -> SubjectSchemas:
                           {int(r["schema_id"]): r["schema"] for r in rows})
 
 
+@cache
+def _record_in(value: str, start: int, writer: str, reader: str) -> Column:
+    """``avro.read_record`` of a named column. Building it takes a call to the JVM for each
+    of its many nodes, so that jobs that run again and again keep it."""
+    return avro.read_record(F.col(value), start, writer, reader)
+
+
 def decode_payloads(records: DataFrame, schemas: SubjectSchemas,
                     value: str = "value") -> DataFrame:
     """Add ``decoded`` and the typed ``payload`` of framed values.
@@ -58,7 +66,7 @@ def decode_payloads(records: DataFrame, schemas: SubjectSchemas,
     for schema_id, writer in schemas.writers.items():
         prefix = frame_prefix(schema_id)
         try:
-            body = avro.read_record(framed, len(prefix) + 1, writer, schemas.latest_schema)
+            body = _record_in(value, len(prefix) + 1, writer, schemas.latest_schema)
         except avro.SchemaError:
             continue
         named = F.substring(framed, 1, len(prefix)) == F.unhex(F.lit(prefix.hex()))

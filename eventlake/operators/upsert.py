@@ -21,44 +21,42 @@ def _all_keys_set(keys: Sequence[str]):
     return cond
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows whose key the source lacks, plus every source row.
-
-    The anti join shuffles both sides on the key (or broadcasts the source
-    when adaptive execution finds it small); nothing is forced. NULL-key
-    rows bypass the join.
-    """
-    src = source.select(*target.columns)
+def _merge(target: DataFrame, source: DataFrame, keys: Sequence[str], time: str | None) -> DataFrame:
+    """Both sides of every row of the merged table: each column as ``_old_*`` and
+    ``_new_*``, with ``_in_target`` and ``_in_source`` (NULL where a side has no row)."""
+    others = [c for c in target.columns if c not in keys]
+    side = lambda df, mark, flag: df.select(
+        *keys, *[F.col(c).alias(f"{mark}{c}") for c in others], F.lit(True).alias(flag))
+    old, new = side(target, "_old_", "_in_target"), side(source, "_new_", "_in_source")
+    # Rows with a NULL key never match, so they skip the join instead of all hashing to one task.
     keyed = _all_keys_set(keys)
-    matched_keys = src.where(keyed).select(*keys)
-    # Rows with a NULL key never match, so they skip the join instead of all
-    # hashing to one task.
-    kept = target.where(keyed).join(matched_keys, on=list(keys), how="left_anti")
-    return kept.unionByName(target.where(~keyed)).unionByName(src)
+    joined = old.where(keyed).join(new.where(keyed), on=list(keys), how="full_outer")
+    joined = (joined.unionByName(old.where(~keyed), allowMissingColumns=True)
+              .unionByName(new.where(~keyed), allowMissingColumns=True))
+    take = F.col("_in_source").isNotNull()
+    if time is not None:
+        take = take & (F.col(f"_old_{time}").isNull() | F.coalesce(F.col(f"_new_{time}") > F.col(f"_old_{time}"), F.lit(False)))
+    return joined.select("*", *[F.when(take, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in others])
 
 
-def guarded_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                   time: str) -> DataFrame:
-    """Upsert that never lets an older event overwrite a newer one.
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], time: str | None = None) -> DataFrame:
+    """The target after the merge: every row whose key the source has takes the source's
+    values, however many rows share the key, and source rows without a match are added.
 
-    A source row replaces its matching target row only when the stored
-    ``time`` is NULL, or its own ``time`` is non-NULL and strictly later.
-    Unmatched and NULL-key source rows are inserted.
+    With ``time``, a source row replaces a matching one only if the stored ``time`` is
+    NULL or earlier than its own, so that no older event overwrites a newer one.
     """
-    cols = target.columns
-    src = source.select(*cols)
-    t = target.where(_all_keys_set(keys))
-    s = src.where(_all_keys_set(keys))
-    others = [c for c in cols if c not in keys]
-    joined = (t.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in others], F.lit(True).alias("_t"))
-              .join(s.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in others],
-                             F.lit(True).alias("_s")),
-                    on=list(keys), how="full_outer"))
-    newer = F.col(f"_s_{time}").isNotNull() & (F.col(f"_s_{time}") > F.col(f"_t_{time}"))
-    take_source = F.col("_s") & (F.col("_t").isNull() | F.col(f"_t_{time}").isNull() | newer)
-    merged = joined.select(*keys, *[
-        F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
-        for c in others]).select(*cols)
-    nulls = (target.where(~_all_keys_set(keys))
-             .unionByName(src.where(~_all_keys_set(keys))))
-    return merged.unionByName(nulls)
+    return _merge(target, source, keys, time).select(*target.columns)
+
+
+def row_changes(target: DataFrame, source: DataFrame, keys: Sequence[str], value: str,
+                time: str | None = None) -> DataFrame:
+    """What :func:`upsert` does to each row: the keys, ``change`` ('inserted', or 'updated'
+    where ``value`` differs from before) and the old and new value. Rows that stay as they
+    are give nothing. Only target rows that the source has the key of are merged."""
+    touched = target.join(source.where(_all_keys_set(keys)).select(*keys), on=list(keys), how="left_semi")
+    inserted = F.col("_in_target").isNull()
+    return (_merge(touched.select(*target.columns), source, keys, time)
+            .where(inserted | ~F.col(value).eqNullSafe(F.col(f"_old_{value}")))
+            .select(*keys, F.when(inserted, F.lit("inserted")).otherwise(F.lit("updated")).alias("change"),
+                    F.col(f"_old_{value}").alias("old_value"), F.col(value).alias("new_value")))

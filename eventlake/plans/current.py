@@ -8,9 +8,10 @@ non-NULL code gets the new name, anything else is inserted.
 
 The table is a manifest table: each batch writes a full new snapshot beside
 the previous one and republishes the manifest, so readers never see a half
-merge. A batch replayed after a failure finds its committed snapshot and
-audit rows and does not apply its winners again. Every winner is recorded in
-an audit table with the action it took, which the run reports read.
+merge. Every winner is recorded in an audit table with the action it took,
+before anything else is written; the table and the change feed (each row
+inserted or renamed, for systems that follow the table) start from there. So a
+batch replayed after a failure applies the same winners, and applies them once.
 
 With ``guarded=True`` the table also stores each row's event time and an
 older event never overwrites a newer one.
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from eventlake.functions.user_events import USER_EVENT_FIELDS
 from eventlake.operators.dedup import stream_dedup
 from eventlake.operators.ranking import latest_per_key
-from eventlake.operators.upsert import guarded_upsert, upsert
+from eventlake.operators.upsert import row_changes, upsert
 from eventlake.session import use_streaming_defaults
 from eventlake.sinks import fs
 from eventlake.sinks.tables import ManifestTable, consume
@@ -47,6 +48,13 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("user_name", T.StringType()),
     T.StructField("action", T.StringType()),
 ])
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("user_code", T.StringType()),
+    T.StructField("change", T.StringType()),
+    T.StructField("old_name", T.StringType()),
+    T.StructField("new_name", T.StringType()),
+])
 INITIAL_BATCH = -1
 
 
@@ -73,17 +81,11 @@ def winner_actions(winners: DataFrame, target: DataFrame) -> DataFrame:
             .drop("_exists"))
 
 
-def merge_winners(target: DataFrame, winners: DataFrame, guarded: bool) -> DataFrame:
-    if guarded:
-        return guarded_upsert(target, winners.select("user_code", "user_name", "event_time"),
-                              ["user_code"], "event_time")
-    return upsert(target, winners.select("user_code", "user_name"), ["user_code"])
-
-
 def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint: str,
                       initial: DataFrame | None = None, guarded: bool = False,
                       on_batch_written: Callable[[int], None] | None = None,
-                      dedup_horizon: str | None = None, name: str | None = None) -> RunResult:
+                      dedup_horizon: str | None = None, name: str | None = None,
+                      feed: bool = False) -> RunResult:
     """One upsert run over the files landed since the last run.
 
     ``initial`` is the table before the first run (e.g. existing profiles).
@@ -91,7 +93,8 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
     before its progress is committed (an observation point for operators).
     ``dedup_horizon`` bounds the id state by landing time (see
     ``stream_dedup``); by default every id is remembered. ``name`` is a catalog
-    view that follows the table.
+    view that follows the table. With ``feed``, the run's changes are added to the
+    change feed (see ``read_changes``).
     """
     use_streaming_defaults(spark)
     table = current_table(spark, root, guarded, name)
@@ -103,7 +106,7 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
     events = stream_dedup(json_lines_stream_scan(spark, landing)
                           .select(*USER_EVENT_FIELDS, "landed_at"), ["id"], "landed_at",
                           dedup_horizon).select(*USER_EVENT_FIELDS)
-    audit_root = f"{root}/audit"
+    when = "event_time" if guarded else None
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -111,19 +114,24 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
         if base.holds(batch_id):
             consume(batch)
             return
-        if table.is_committed(batch_id):
+        target = table.read(base)
+        audit = f"{root}/audit/batch={batch_id}"
+        if fs.exists(session, f"{audit}/_SUCCESS"):
             consume(batch)
         else:
-            winners = batch_winners(batch).persist()
-            target = table.read(base)
-            audit_folder = f"{audit_root}/batch={batch_id}"
-            if not fs.exists(session, f"{audit_folder}/_SUCCESS"):
-                (winner_actions(winners, target)
-                 .select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                         "user_code", "id", "event_time", "user_name", "action")
-                 .write.mode("overwrite").parquet(audit_folder))
-            table.write_batch(merge_winners(target, winners, guarded), batch_id)
-            winners.unpersist()
+            (winner_actions(batch_winners(batch), target)
+             .select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                     "user_code", "id", "event_time", "user_name", "action")
+             .write.mode("overwrite").parquet(audit))
+        winners = session.read.schema(AUDIT_SCHEMA).parquet(audit).select(*table.schema.names)
+        changes = f"{root}/changes/batch={batch_id}"
+        if feed and not fs.exists(session, f"{changes}/_SUCCESS"):
+            (row_changes(target, winners, ["user_code"], "user_name", when)
+             .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "user_code", "change",
+                     F.col("old_value").alias("old_name"), F.col("new_value").alias("new_name"))
+             .write.mode("overwrite").parquet(changes))
+        if not table.is_committed(batch_id):
+            table.write_batch(upsert(target, winners, ["user_code"], when), batch_id)
         table.publish(table.batch_files(batch_id), base, batch_id)
         if on_batch_written is not None:
             on_batch_written(batch_id)
@@ -131,12 +139,22 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
     return run_available(for_each_batch(events, merge), checkpoint)
 
 
+def _read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    batches = [n for n in fs.list_names(spark, folder) if n.startswith("batch=")]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{folder}/{n}" for n in batches])
+
+
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every recorded winner with its batch id and action."""
-    folders = [n for n in fs.list_names(spark, f"{root}/audit") if n.startswith("batch=")]
-    if not folders:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(*[f"{root}/audit/{n}" for n in folders])
+    return _read_batches(spark, f"{root}/audit", AUDIT_SCHEMA)
+
+
+def read_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed: one row for each table row that a batch inserted or renamed.
+    Applied in the order of batches, it turns the initial table into the current one."""
+    return _read_batches(spark, f"{root}/changes", CHANGE_SCHEMA)
 
 
 def run_summaries(audit: DataFrame, initial_rows: int) -> DataFrame:

@@ -7,6 +7,7 @@ version folders are there); data is always read and written by Spark.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,24 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+#: Files that this process wrote. Only these may be deleted by it.
+_made: set[str] = set()
+
+
+def remember_made(paths: Iterable[str]) -> None:
+    _made.update(paths)
+
+
+def delete_made(spark: SparkSession, path: str) -> bool:
+    """Delete a file that this process wrote; False, and no change, for any other."""
+    if path not in _made:
+        return False
+    p, fs = _fs(spark, path)
+    fs.delete(p, False)
+    _made.discard(path)
+    return True
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))

@@ -10,8 +10,7 @@ data in place, so a reader always sees a whole one:
     <root>/manifest/manifest     the live version's files, one full path a line
 
 Outside engines read the manifest, whose place never changes (Hive-compatible symlink
-tables in Athena, Presto, Trino). Spark sessions that share a catalog can read the
-view that a table is given a name for.
+tables in Athena, Presto, Trino). So does the view that a table can be given a name for.
 
 Appends add a batch's files, an upsert replaces the list with its new snapshot, a
 compaction replaces it with fewer, larger files. A batch that a version already holds
@@ -88,7 +87,7 @@ class Version:
 class ManifestTable:
     """A Parquet table whose live files are listed by its latest version.
 
-    With ``name``, a catalog view of that name follows the live files.
+    With ``name``, the session has a view of that name that follows the manifest.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
@@ -143,16 +142,15 @@ class ManifestTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*files)
 
+    def read_manifest(self) -> DataFrame:
+        """The rows that an outside engine finds: of exactly the files that the published
+        manifest lists, in one scan however many batches wrote them."""
+        manifest = fs.read_text(self.spark, f"{self.root}/manifest/{MANIFEST_FILE}")
+        return self._rows(manifest.splitlines())
+
     def publish_view(self, name: str) -> DataFrame:
-        """Point a catalog view at the live files. Each of their folders is live as a
-        whole, so the view names folders."""
-        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
-                            for f in self.schema)
-        folders = sorted({path.rsplit("/", 1)[0] for path in self.live_files()})
-        nothing = ", ".join(f"NULL AS `{f.name}`" for f in self.schema)
-        parts = [f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders] \
-            or [f"SELECT {columns} FROM (SELECT {nothing}) WHERE false"]
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")
+        """Point the session's view ``name`` at what the manifest lists now."""
+        self.read_manifest().createOrReplaceTempView(name)
         return self.spark.table(name)
 
     def external_table_ddl(self, name: str) -> str:
@@ -202,6 +200,7 @@ class ManifestTable:
         else:
             df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
               .write.mode("overwrite").parquet(self.batch_folder(batch_id))
+            fs.remember_made(self.batch_files(batch_id))
         return self.batch_files(batch_id)
 
     def batch_files(self, batch_id: int) -> list[str]:
@@ -239,7 +238,23 @@ class ManifestTable:
         n_out = max(1, min(len(base.files), math.ceil(total / target_file_bytes)))
         out = f"{self.root}/compacted/c={uuid.uuid4().hex[:12]}"
         self.read(base).repartition(n_out).write.mode("errorifexists").parquet(out)
-        self.publish([p for p, _ in fs.data_files(self.spark, out)], base)
+        files = [p for p, _ in fs.data_files(self.spark, out)]
+        fs.remember_made(files)
+        self.publish(files, base)
+
+    def stored_files(self) -> list[str]:
+        """All data files stored for the table, live or not."""
+        return [p for p, _ in self._sizes()]
+
+    def delete_unused(self) -> list[str]:
+        """Delete the data files that the live version doesn't use; returns them.
+
+        Older versions can't be read afterwards. Batches stay known, so that jobs go on
+        from their checkpoints. Files that another process wrote stay: run this in the
+        application that runs the table's jobs.
+        """
+        live = set(self.version().files)
+        return [p for p in self.stored_files() if p not in live and fs.delete_made(self.spark, p)]
 
     def _sizes(self) -> list[tuple[str, int]]:
         return (fs.data_files(self.spark, f"{self.root}/data")

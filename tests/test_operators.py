@@ -13,7 +13,7 @@ from eventlake.operators.relational import (
     filter_and_drop, pack_record, select_nested, sql_over_stream,
 )
 from eventlake.operators.sequences import offset_gaps, value_runs
-from eventlake.operators.upsert import guarded_upsert, upsert
+from eventlake.operators.upsert import row_changes, upsert
 from eventlake.sinks.files import changelog_sink, partitioned_parquet_sink
 from eventlake.sinks.tables import create_table, table_append_sink
 from eventlake.streaming.runner import run_available
@@ -36,6 +36,16 @@ def test_upsert_merge_semantics(spark):
     assert got == sorted([("a", 10), ("b", 2), (None, 3), ("c", 30), (None, 40)], key=str)
 
 
+def test_upsert_updates_every_row_of_a_key(spark):
+    target = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 5), (None, 3), (None, 3)], "k string, v int")
+    source = spark.createDataFrame([("a", 2), ("b", None), ("c", 7), (None, 3)], "k string, v int")
+    got = sorted(map(tuple, upsert(target, source, ["k"]).collect()), key=str)
+    assert got == sorted([("a", 2)] * 3 + [("b", None), ("c", 7)] + [(None, 3)] * 3, key=str)
+    changes = sorted(map(tuple, row_changes(target, source, ["k"], "v").collect()), key=str)
+    assert changes == sorted([("a", "updated", 1, 2)] * 2 + [("b", "updated", 5, None), ("c", "inserted", None, 7),
+                                                            (None, "inserted", None, 3)], key=str)
+
+
 def test_guarded_upsert(spark):
     target = spark.createDataFrame([("a", "old", T0), ("b", "keep", T0), ("c", "p", None)],
                                    "k string, v string, t timestamp")
@@ -43,7 +53,9 @@ def test_guarded_upsert(spark):
     source = spark.createDataFrame([("a", "new", later), ("b", "stale", earlier),
                                     ("c", "set", None), ("d", "ins", None)],
                                    "k string, v string, t timestamp")
-    got = {r["k"]: r["v"] for r in guarded_upsert(target, source, ["k"], "t").collect()}
+    got = {r["k"]: r["v"] for r in upsert(target, source, ["k"], "t").collect()}
+    assert {r["k"]: r["change"] for r in row_changes(target, source, ["k"], "v", "t").collect()} == {
+        "a": "updated", "c": "updated", "d": "inserted"}
     assert got == {"a": "new", "b": "keep", "c": "set", "d": "ins"}
 
 

@@ -62,4 +62,4 @@ def test_parsing_stays_in_the_jvm(no_aqe, sf001):
 def test_decoding_runs_after_deduplication(no_aqe, sf001):
     recs = records(no_aqe, sf001)
     p = plan(transmitted_events(recs, event_schemas(no_aqe, sf001)))
-    assert p.index("ArrowEvalPython") < p.index("Window")  # printed top-down
+    assert p.index("WHEN (substring(value") < p.index("Window")  # printed top-down

@@ -9,11 +9,12 @@ import os
 import pytest
 
 from eventlake.plans.current import (
-    current_table, read_audit, run_current_state, run_summaries, stale_overwrites,
+    current_table, read_audit, read_changes, run_current_state, run_summaries, stale_overwrites,
 )
 from eventlake.plans.history import HISTORY_SCHEMA, compact_history, history_table, run_history
 from eventlake.sinks import fs
 from eventlake.sinks.tables import ManifestTable, TableChanged
+from eventlake.streaming.runner import RunFailed
 
 # Made-up user events. Times are hours of one day.
 RUN1 = [("e1", 10, "u1", "a"), ("e2", 11, "u1", "b"), ("e3", 10, "u2", "c"),
@@ -107,7 +108,6 @@ def test_replayed_batch_is_applied_once(spark, work, landing):
     def stop(batch_id):
         raise RuntimeError("stopped before commit")
 
-    from eventlake.streaming.runner import RunFailed
     with pytest.raises(RunFailed):
         run_current_state(spark, landing, f"{work}/current", f"{work}/ck", on_batch_written=stop)
     run_current_state(spark, landing, f"{work}/current", f"{work}/ck")
@@ -208,3 +208,67 @@ def test_catalog_view_follows_the_table(spark, work):
         assert ids(spark.table(name)) == ["a", "b"]
     finally:
         spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
+def test_change_feed_rebuilds_the_table(spark, work, landing):
+    initial = spark.createDataFrame([("u1", "old"), ("u1", "b"), ("u1", "old"), ("u9", "keep"), (None, "x")],
+                                    "user_code string, user_name string")
+
+    def run(stop=None):
+        run_current_state(spark, landing, f"{work}/current", f"{work}/ck", initial=initial, feed=True, on_batch_written=stop)
+
+    def fail(batch_id):
+        raise RuntimeError("stopped before commit")
+
+    land(landing, "run1.json", [line(e) for e in RUN1])
+    run()
+    land(landing, "run2.json", [line(e) for e in RUN2])
+    with pytest.raises(RunFailed):
+        run(fail)
+    run()
+    run()
+    table = collections.Counter(tuple(r) for r in initial.collect())
+    feed = read_changes(spark, f"{work}/current").orderBy("batch_id").collect()
+    for r in feed:
+        if r["change"] == "updated":
+            table[r["user_code"], r["old_name"]] -= 1
+        table[r["user_code"], r["new_name"]] += 1
+    assert +table == multiset(current_table(spark, f"{work}/current").read().collect())
+    # u1 gets its name again in the second run, which is no change.
+    assert multiset((r["batch_id"], r["user_code"], r["change"]) for r in feed) == multiset(
+        [(0, "u1", "updated")] * 2 + [(0, "u2", "inserted"), (0, None, "inserted"), (1, "u2", "updated"),
+                                      (1, "u3", "inserted"), (1, None, "inserted")])
+
+
+def test_unused_files_are_deleted(spark, work, landing):
+    for i, batch in enumerate((RUN1, RUN2)):
+        land(landing, f"run{i}.json", [line(e) for e in batch])
+        run_both(spark, work, landing)
+    compact_history(spark, f"{work}/history")
+    for table in (history_table(spark, f"{work}/history"), current_table(spark, f"{work}/current")):
+        before, live = multiset(table.read().collect()), table.live_files()
+        assert len(table.stored_files()) > len(live) and table.delete_unused()
+        assert table.stored_files() == live and not table.delete_unused()
+        assert multiset(table.read_manifest().collect()) == before
+    land(landing, "run3.json", [line(("e9", 13, "u4", "z")), line(RUN1[0])])
+    run_both(spark, work, landing)
+    assert history_table(spark, f"{work}/history").read().count() == 9
+    assert ("u4", "z") in map(tuple, current_table(spark, f"{work}/current").read().collect())
+
+
+def test_files_of_other_processes_stay(spark, work):
+    table = table_of(spark, work)
+    table.append_batch(events(spark, "a"), 0)
+    events(spark, "b").write.parquet(f"{table.root}/data/batch=7")
+    assert table.delete_unused() == [] and len(table.stored_files()) > len(table.live_files())
+
+
+def test_view_reads_what_the_manifest_lists(spark, work):
+    table = table_of(spark, work)
+    for i in range(5):
+        table.append_batch(events(spark, f"e{i}"), i)
+    view = table.publish_view("listed_events")
+    assert ids(view) == [f"e{i}" for i in range(5)]
+    assert view._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    fs.write_text(spark, f"{table.root}/manifest/manifest", "".join(f"{p}\n" for p in table.batch_files(3)), replace=True)
+    assert ids(table.publish_view("listed_events")) == ["e3"]
