@@ -9,7 +9,7 @@ the cost of a batch job with the bookkeeping of a stream.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -28,6 +28,8 @@ class RunResult:
     input_rows: int
     batch_ids: tuple[int, ...]
     state_rows_updated: int = 0
+    #: The greatest value of each metric that the batches were observed for, by name.
+    observed: dict[str, dict] = field(default_factory=dict)
 
 
 def resume_from_checkpoint(writer: DataStreamWriter, path: str) -> DataStreamWriter:
@@ -72,8 +74,14 @@ def await_run(query: StreamingQuery) -> RunResult:
     progress = list(reports.values())
     batch_ids = tuple(sorted({int(p["batchId"]) for p in progress if p["numInputRows"] > 0}))
     updated = sum(int(op["numRowsUpdated"]) for p in progress for op in p["stateOperators"])
+    observed: dict[str, dict] = {}
+    for p in progress:
+        for name, row in (p["observedMetrics"] or {}).items():
+            greatest = observed.setdefault(name, {})
+            for metric, value in row.asDict().items():
+                greatest[metric] = max((v for v in (greatest.get(metric), value) if v is not None), default=None)
     return RunResult(len(batch_ids), sum(int(p["numInputRows"]) for p in progress), batch_ids,
-                     updated)
+                     updated, observed)
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None]) -> DataStreamWriter:
