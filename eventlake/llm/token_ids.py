@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Tokens are merged within these pieces of a text.
@@ -33,11 +34,20 @@ class DocumentTokenizer:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(as_byte[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
+        self._path = path
         self._encoding = tiktoken.Encoding("documents", pat_str=PIECE, mergeable_ranks=ranks, special_tokens=special)
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_file(self._path)
+
     def ids(self, text: str | None, end_id: int) -> np.ndarray:
         """Ids of a text (NULL counts as empty), then ``end_id``."""
-        ids = self._encoding.encode_to_numpy(text or "", allowed_special="all")
+        try:
+            ids = self._encoding.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:
+            # Its pattern search gives up on very long runs of white space.
+            ids = np.array(self._library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         return np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
 
 

@@ -111,3 +111,10 @@ def test_matrices_hold_every_document_once(spark, encode, monkeypatch, tokens):
             expected[i, start].append(ids[start:start + 64])
     assert {k: sorted(v) for k, v in pieces.items()} == {k: sorted(v) for k, v in expected.items()}
     assert tm.token_matrices(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("text", [" " * 3_000_000, "\n" * 1_000_000 + "x", " \t\r\n" * 400_000 + " end"])
+def test_long_white_space(spark, encode, text):
+    placed = fs.packed(documents(spark, [(1, text)]), capacity=1024, keep_ids=True).collect()
+    ids = np.concatenate([np.frombuffer(r["ids"], "<u4") for r in sorted(placed, key=lambda r: r["start"])])
+    assert ids.tolist() == encode(text) + [fs.END_ID]
