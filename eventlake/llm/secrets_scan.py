@@ -8,6 +8,8 @@ a credential stand near them in the same text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,31 @@ SCOPE = 2000
 #: Texts without any of these hold no parts that could be linked.
 _MARKS = ("AKIA", "://")
 MASK = "[SECRET]"
+#: Arrays and texts are gone through in parts of so many matches. Spark copies an array to
+#: append to it and counts characters from a text's start, so that one pass would take a
+#: time that grows with the square of the matches.
+_AT_ONCE = 256
 _SPAN = "struct<start:int,place:int,end:int,kind:string>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_parts(items: Column) -> Column:
+    """An array cut into arrays of ``_AT_ONCE`` items."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / _AT_ONCE).cast("int")),
+                       lambda k: F.slice(items, k * _AT_ONCE + 1, F.lit(_AT_ONCE)))
+
+
+def _starts(parts: Column) -> Column:
+    """Where each part begins, from the lengths ``at`` of those before it."""
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(parts, begin, lambda state, part: F.struct(
+        (state["at"] + part["at"]).alias("at"), F.array_append(state["starts"], state["at"]).alias("starts")))["starts"]
+
+
 def _spans(df: DataFrame, kinds: tuple, first_place: int) -> DataFrame:
     """``df`` (with a column ``text``) and an array column of spans for each kind.
 
@@ -54,7 +78,14 @@ def _spans(df: DataFrame, kinds: tuple, first_place: int) -> DataFrame:
                 F.length(x["part"]) >= least, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-        df = df.withColumn(kind, F.when(F.size("_found") > 0, F.aggregate(parts, start, step)["spans"])
+
+        def all_spans(parts: Column) -> Column:
+            counted = F.transform(_in_parts(parts), lambda some: F.aggregate(some, start, step))
+            return _once(counted, lambda found: F.flatten(F.zip_with(found, _starts(found), lambda part, first: F.transform(
+                part["spans"], lambda x: F.struct((x["start"] + first).alias("start"), x["place"].alias("place"),
+                                                  (x["end"] + first).alias("end"), x["kind"].alias("kind"))))))
+
+        df = df.withColumn(kind, F.when(F.size("_found") > 0, _once(parts, all_spans))
                            .otherwise(F.array().cast(f"array<{_SPAN}>"))).drop("_found")
     return df
 
@@ -155,16 +186,28 @@ def with_secrets_masked(docs: DataFrame) -> DataFrame:
     other columns stay as they are.
     """
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            span["start"] >= state["at"], F.concat(state["pieces"], F.array(gap, F.lit(MASK)))
-        ).otherwise(state["pieces"]).alias("pieces"))
+    def masked_part(text: Column, begin: Column, spans: Column) -> Column:
+        """The text from ``begin`` to the last of some spans."""
+        def step(state: Column, span: Column) -> Column:
+            gap = F.substring(text, state["at"] - begin + 1, span["start"] - state["at"])
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
+                span["start"] >= state["at"], F.concat(state["pieces"], F.array(gap, F.lit(MASK)))
+            ).otherwise(state["pieces"]).alias("pieces"))
+
+        start = F.struct(begin.alias("at"), F.array().cast("array<string>").alias("pieces"))
+        return F.aggregate(spans, start, step)
+
+    def add_part(state: Column, spans: Column) -> Column:
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        near = F.substring(F.col("text"), state["at"] + 1, F.greatest(end - state["at"], F.lit(0)))
+        return _once(near, lambda text: _once(masked_part(text, state["at"], spans), lambda part: F.struct(
+            part["at"].alias("at"), F.array_append(state["pieces"], F.array_join(part["pieces"], "")).alias("pieces"))))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
     rest = lambda state: F.concat(F.array_join(state["pieces"], ""), F.substring(
         F.col("text"), state["at"] + 1, F.length("text")))
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col("row.text"))
+    masked = F.when(F.size("spans") > 0, F.aggregate(_once(F.col("spans"), _in_parts), start, add_part, rest)) \
+        .otherwise(F.col("row.text"))
     return with_secret_spans(docs).select(*[
         masked.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 

@@ -87,3 +87,18 @@ def test_empty_table_and_plan_without_python(spark):
     assert report.count() == 0
     plan = report._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_thousands_of_secrets_in_one_text(spark):
+    """A checksum list: its time must not grow with the square of its length."""
+    sums = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(40_000)]
+    text = "".join(f"{s}  é{i}.parquet\n" + ("token=" + s[:9] + "\n") * (i % 7 == 0) for i, s in enumerate(sums))
+    check(ss.secret_report(documents(spark, [(1, text)])), [(1, text)])
+    masked = ss.with_secrets_masked(documents(spark, [(1, text)])).first()["text"]
+    spans = [tuple(map(int, s.split(":")[1:])) for s in plain_spans(text)]
+    pieces, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            pieces += [text[at:start], ss.MASK]
+        at = max(at, end)
+    assert masked == "".join(pieces) + text[at:]
