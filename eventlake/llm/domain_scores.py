@@ -5,6 +5,10 @@ corpus, share one vocabulary: every word of either. A document's score is the me
 over its tokens of the target model's loss minus the background model's; the lower,
 the closer to the target. Both models count every document of their corpus.
 
+A document is no evidence for itself: whichever corpus holds it, its own words and pairs
+are taken out of that model's counts before it is scored. Otherwise the score would tell
+which documents are in the target corpus, and not which ones resemble it.
+
 The counts grow with the corpora, so no process ever holds a whole model. Documents
 are read once into blocks of numbered words. Each block sends its distinct words and
 pairs to buckets by hash, and every bucket answers with the counts of what was sent,
@@ -177,6 +181,14 @@ def _answer(sent: pa.Table) -> pa.Table:
     return pa.Table.from_pydict(_table(_ANSWERS, rows), _arrow(_ANSWERS))
 
 
+def _own_counts(document: np.ndarray, items: np.ndarray, *asked: np.ndarray) -> list[np.ndarray]:
+    """For each token and each array of items ``asked`` of it: how often that item is among
+    the ``items`` of the token's document."""
+    size = int(items.max()) + 1
+    keys, counts = np.unique(document * size + items, return_counts=True)
+    return [counts[np.searchsorted(keys, document * size + x)] for x in asked]
+
+
 def _score(block: dict, answers: pa.Table, vocabulary: int, n_background: int, n_target: int) -> pa.Table:
     """Mean losses of a block's documents: -log P(word | previous word), smoothed
     towards the single-word model."""
@@ -187,13 +199,21 @@ def _score(block: dict, answers: pa.Table, vocabulary: int, n_background: int, n
     words, pairs = np.flatnonzero(buckets < 0)[::-1], np.flatnonzero(buckets > 0)
     lengths = np.array(block["lengths"], dtype=np.int64)
     starts = np.cumsum(lengths) - lengths
+    document = np.repeat(np.arange(len(lengths)), lengths)
+    # Each text ends with the edge that precedes its first word, so that all are its own.
+    own_words, own_before = _own_counts(document, grams.tokens, grams.tokens, grams.before)
+    own_pairs, = _own_counts(document, grams.pair_of, grams.pair_of)
+    in_target = np.zeros(len(lengths), dtype=np.int64)
+    in_target[np.array(block["in_target"] or [], dtype=np.int64)] = 1
     means = []
-    for name, total in (("target", n_target), ("background", n_background)):
+    for name, total, own in (("target", n_target, in_target), ("background", n_background, np.ones_like(lengths))):
         column, sizes = answers.column(name), answers.column("n")
         read = lambda rows: np.concatenate([_unpacked(column[i].as_py(), sizes[i].as_py(), np.int64) for i in rows])
         single, both = read(words), read(pairs)
-        found = both[grams.pair_of] + (BACKOFF * (single + 1) / (total + vocabulary))[grams.tokens]
-        found /= (single + BACKOFF)[grams.before]
+        others, own = total - own * lengths, own[document]
+        found = BACKOFF * (single[grams.tokens] - own * own_words + 1) / (others + vocabulary)[document]
+        found += both[grams.pair_of] - own * own_pairs
+        found /= single[grams.before] - own * own_before + BACKOFF
         means.append(-np.add.reduceat(np.log(found, out=found), starts) / lengths)
     return pa.Table.from_arrays([pa.array(block["doc_ids"], pa.int64()), pa.array(lengths), pa.array(means[0]),
                                  pa.array(means[1]), pa.array(means[0] - means[1])], schema=_arrow(_SCORES))
@@ -217,7 +237,7 @@ def _scores(blocks: DataFrame, marked: DataFrame, others: DataFrame | None = Non
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score(block.to_pylist()[0], counts, vocabulary, n_background, n_target)
 
-    return (blocks.groupBy("block").cogroup(answers.where("block IS NOT NULL").groupBy("block"))
+    return (blocks.join(marked.hint("merge"), "block", "left").groupBy("block").cogroup(answers.where("block IS NOT NULL").groupBy("block"))
             .applyInArrow(score, _SCORES))
 
 
@@ -227,7 +247,9 @@ def with_domain_scores(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``docs`` is the background corpus and is scored; of ``target``, only the
     column ``text`` is read. The end of a text counts as a token, so that empty and
     NULL texts have a score, too. Repeated rows count and are scored as often as
-    they occur. An empty target gives a model without preferences.
+    they occur; each counts as evidence for the others. An empty target gives a model
+    without preferences. A document of ``docs`` that ``target`` holds, too, keeps that copy
+    as evidence; ``with_scores_towards`` takes it out.
     """
     none = docs.sparkSession.createDataFrame([], "block long, in_target array<int>")
     return _scores(token_blocks(docs), none, token_blocks(target.select(F.lit(None).cast("long").alias("doc_id"), "text")))

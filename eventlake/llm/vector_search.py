@@ -23,6 +23,8 @@ TOP = 5
 #: Components are rounded down to multiples of 1 / SCALE.
 SCALE = 256
 QUERY_BLOCK = 4096
+#: About so many vectors meet a query block in one place.
+VECTORS_TOGETHER = 1 << 16
 _FIRST = 256     # vectors that are scored in full for a first threshold
 _PROBED = 4      # terms that are probed at once
 
@@ -104,7 +106,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP) ->
     rows of its own id. Repeated queries are asked once, repeated vectors can be
     found repeatedly. Vectors of different length are compared as far as both go.
     Queries go in blocks over blocks of vectors, and only each block's best results
-    are shuffled; scores beyond 63 bits aren't supported.
+    are shuffled. Every query block is copied for each of several shares of the vectors,
+    so that no task gets all vectors, even if Spark can't broadcast the queries. Scores
+    beyond 63 bits aren't supported.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
@@ -116,8 +120,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP) ->
         F.monotonically_increasing_id().alias("query_block"), F.col("vec_ids").alias("query_ids"),
         F.col("vectors").alias("queries"), F.col("n").alias("n_queries")), "queries")
     numbers = F.array(*[F.lit(r[0]) for r in queries.select("query_block").collect()]).cast("array<long>")
-    pairs = (usable.mapInArrow(_to_block, _BLOCK).select("*", F.explode(numbers).alias("query_block"))
-             .join(queries, "query_block"))
+    shares = max(1, -(-usable.count() // VECTORS_TOGETHER))
+    share = F.pmod(F.xxhash64("vec_ids"), F.lit(shares)).alias("share")
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share")
+    pairs = (usable.mapInArrow(_to_block, _BLOCK).select("*", share, F.explode(numbers).alias("query_block"))
+             .join(queries.select("*", copies), ["query_block", "share"]))
     found = pairs.mapInArrow(lambda b: _search(b, top), "query_id long, query_block long, query_no long, vec_id long, score long")
     best = Window.partitionBy("query_block", "query_no").orderBy(F.desc("score"), "vec_id")
     return (found.select("*", F.row_number().over(best).alias("rank")).where(F.col("rank") <= top)

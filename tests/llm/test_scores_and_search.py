@@ -26,12 +26,17 @@ def plain_loss(corpus, words, text):
                for a, b in found) / len(found)
 
 
-def check_scores(scores, rows, target):
-    """Every word of both corpora counts, however rare."""
+def without(corpus, text):
+    at = corpus.index(text)
+    return corpus[:at] + corpus[at + 1:]
+
+
+def check_scores(scores, rows, target, chosen=()):
+    """Every word of both corpora counts, however rare, but for the scored text's own."""
     corpus = [t for _, t in rows]
     words = {w for t in corpus + target for w in (t or "").lower().split()}
-    expected = sorted((str(i), len((t or "").split()) + 1, plain_loss(target, words, t), plain_loss(corpus, words, t))
-                      for i, t in rows)
+    expected = sorted((str(i), len((t or "").split()) + 1, plain_loss(without(target, t) if i in chosen else target, words, t),
+                       plain_loss(without(corpus, t), words, t)) for i, t in rows)
     got = sorted((str(r["doc_id"]), r["n_tokens"], r["target_loss"], r["background_loss"]) for r in scores)
     assert [r[:2] for r in got] == [r[:2] for r in expected]
     assert np.array([r[2:] for r in got]) == pytest.approx(np.array([r[2:] for r in expected]), rel=1e-9)
@@ -47,12 +52,24 @@ def test_domain_scores_match_plain_counts(spark, monkeypatch, block_tokens):
     check_scores(dm.with_domain_scores(docs, spark.createDataFrame([(t,) for t in target], "text string")).collect(),
                  rows, target)
     chosen = spark.createDataFrame([(5,), (7,), (7,), (50,), (None,), (99,)], "doc_id long")
-    check_scores(dm.with_scores_towards(docs, chosen).collect(), rows, [t for i, t in rows if i in (5, 7, 50)])
+    check_scores(dm.with_scores_towards(docs, chosen).collect(), rows, [t for i, t in rows if i in (5, 7, 50)], (5, 7, 50))
     empty = documents(spark, [])
     check_scores(dm.with_domain_scores(docs, empty).collect(), rows, [])
     assert dm.with_domain_scores(empty, empty).count() == 0
 
 
+def test_being_in_the_target_is_no_advantage(spark):
+    """Texts of one kind score alike, whether they are in the target corpus or not."""
+    draw = np.random.default_rng(9)
+    text = lambda kind: " ".join(f"{kind}{min(int(x), 40)}" for x in draw.zipf(1.5, 60))
+    rows = [(i, text("a" if i % 2 else "b")) for i in range(400)]
+    chosen = spark.createDataFrame([(i,) for i in range(1, 400, 4)], "doc_id long")
+    found = {r["doc_id"]: r["difference"] for r in dm.with_scores_towards(documents(spark, rows), chosen).collect()}
+    median = lambda begin, step: np.median([found[i] for i in range(begin, 400, step)])
+    in_target, alike, others = median(1, 4), median(3, 4), median(0, 2)
+    assert abs(in_target - alike) < 0.1 * (others - alike)
+
+
 def plain_matches(rows, every, top=5):
     usable = [(i, [math.floor(256 * x) for x in v]) for i, v in rows
               if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
@@ -77,6 +94,22 @@ def test_matches_equal_all_products(spark):
     assert search(spark, rows, 50) == plain_matches(rows, 50)
 
 
+def test_shares_of_the_vectors_give_the_same_matches(spark, monkeypatch):
+    """With queries that Spark doesn't broadcast, dealt out with shares of the vectors."""
+    monkeypatch.setattr(vs, "VECTORS_TOGETHER", 100)
+    monkeypatch.setattr(vs, "QUERY_BLOCK", 10)
+    rows = [(i, np.random.default_rng(i).normal(size=8).astype(np.float32).tolist()) for i in range(700)]
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "40"}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        assert search(spark, rows, 20) == plain_matches(rows, 20)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_few_and_tied_vectors(spark):
     rows = [(0, [1.0, -1.0]), (3, [1.0, 0.0]), (2, [1.0, 0.0]), (-4, [-1.0, 0.0])]
     assert search(spark, rows, 4) == plain_matches(rows, 4)
