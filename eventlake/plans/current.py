@@ -20,8 +20,9 @@ older event never overwrites a newer one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +57,8 @@ CHANGE_SCHEMA = T.StructType([
     T.StructField("new_name", T.StringType()),
 ])
 INITIAL_BATCH = -1
+#: Stands for the bucket of rows without a user code.
+NO_CODE = -1
 
 
 def current_table(spark: SparkSession, root: str, guarded: bool = False,
@@ -63,6 +66,12 @@ def current_table(spark: SparkSession, root: str, guarded: bool = False,
     return ManifestTable(spark, f"{root}/table", GUARDED_SCHEMA if guarded else CURRENT_SCHEMA, name)
 
 
+def user_bucket(buckets: int) -> Column:
+    """The part of a bucketed table that a user's rows are in. Rows without a code, which
+    only ever grow in number, have their own."""
+    return F.when(F.col("user_code").isNull(), NO_CODE).otherwise(F.pmod(F.xxhash64("user_code"), F.lit(buckets)).cast("int"))
+
+
 def batch_winners(events: DataFrame) -> DataFrame:
     """The latest event per user code in one batch."""
     return latest_per_key(events, ["user_code"], "event_time", "id",
@@ -85,7 +94,7 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
                       initial: DataFrame | None = None, guarded: bool = False,
                       on_batch_written: Callable[[int], None] | None = None,
                       dedup_horizon: str | None = None, name: str | None = None,
-                      feed: bool = False) -> RunResult:
+                      feed: bool = False, buckets: int | None = None) -> RunResult:
     """One upsert run over the files landed since the last run.
 
     ``initial`` is the table before the first run (e.g. existing profiles).
@@ -94,15 +103,18 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
     ``dedup_horizon`` bounds the id state by landing time (see
     ``stream_dedup``); by default every id is remembered. ``name`` is a catalog
     view that follows the table. With ``feed``, the run's changes are added to the
-    change feed (see ``read_changes``).
+    change feed (see ``read_changes``). With ``buckets``, always the same number for one
+    table, users are spread over so many files (more rows want more of them), and a
+    run reads and replaces only the files that its users are in.
     """
     use_streaming_defaults(spark)
     table = current_table(spark, root, guarded, name)
+    bucket = user_bucket(buckets) if buckets else None
     if not table.exists():
         start = initial if initial is not None else spark.createDataFrame([], table.schema)
         if guarded and "event_time" not in start.columns:
             start = start.withColumn("event_time", F.lit(None).cast("timestamp"))
-        table.replace_with_batch(start, INITIAL_BATCH)
+        table.publish(table.write_batch(start, INITIAL_BATCH, bucket), last_batch=INITIAL_BATCH)
     events = stream_dedup(json_lines_stream_scan(spark, landing)
                           .select(*USER_EVENT_FIELDS, "landed_at"), ["id"], "landed_at",
                           dedup_horizon).select(*USER_EVENT_FIELDS)
@@ -124,6 +136,11 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
                      "user_code", "id", "event_time", "user_name", "action")
              .write.mode("overwrite").parquet(audit))
         winners = session.read.schema(AUDIT_SCHEMA).parquet(audit).select(*table.schema.names)
+        untouched: list[str] = []
+        if bucket is not None:
+            touched = {str(r[0]) for r in winners.select(bucket).distinct().collect()}
+            untouched = [f for f in base.files if table.bucket_of(f) not in touched]
+            target = table.read(replace(base, files=tuple(set(base.files) - set(untouched))))
         changes = f"{root}/changes/batch={batch_id}"
         if feed and not fs.exists(session, f"{changes}/_SUCCESS"):
             (row_changes(target, winners, ["user_code"], "user_name", when)
@@ -131,8 +148,8 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
                      F.col("old_value").alias("old_name"), F.col("new_value").alias("new_name"))
              .write.mode("overwrite").parquet(changes))
         if not table.is_committed(batch_id):
-            table.write_batch(upsert(target, winners, ["user_code"], when), batch_id)
-        table.publish(table.batch_files(batch_id), base, batch_id)
+            table.write_batch(upsert(target, winners, ["user_code"], when), batch_id, bucket)
+        table.publish([*untouched, *table.batch_files(batch_id)], base, batch_id)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 

@@ -27,7 +27,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.sinks import fs
 
 MANIFEST_FILE = "manifest"
+BUCKET = "bucket"
 SYMLINK_TABLE_DDL = """CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns})
 ROW FORMAT SERDE 'org.apache.hadoop.hive.ql.io.parquet.serde.ParquetHiveSerDe'
 STORED AS INPUTFORMAT 'org.apache.hadoop.hive.ql.io.SymlinkTextInputFormat'
@@ -140,7 +141,7 @@ class ManifestTable:
     def _rows(self, files: Sequence[str]) -> DataFrame:
         if not files:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*files)
+        return self.spark.read.schema(self.schema).parquet(*files).select(*self.schema.names)
 
     def read_manifest(self) -> DataFrame:
         """The rows that an outside engine finds: of exactly the files that the published
@@ -189,8 +190,9 @@ class ManifestTable:
     def is_committed(self, batch_id: int) -> bool:
         return fs.exists(self.spark, f"{self.batch_folder(batch_id)}/_SUCCESS")
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> list[str]:
-        """Write a micro-batch's rows once; a replay returns the committed files.
+    def write_batch(self, df: DataFrame, batch_id: int, bucket: Column | None = None) -> list[str]:
+        """Write a micro-batch's rows once; a replay returns the committed files. With
+        ``bucket``, rows of one value share a file and no other row is in it.
 
         A replayed batch is still consumed (a ``noop`` write), so the stateful
         operators feeding it commit their state for the batch.
@@ -198,8 +200,12 @@ class ManifestTable:
         if self.is_committed(batch_id):
             consume(df)
         else:
-            df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]) \
-              .write.mode("overwrite").parquet(self.batch_folder(batch_id))
+            rows = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+            if bucket is None:
+                rows.write.mode("overwrite").parquet(self.batch_folder(batch_id))
+            else:
+                (rows.withColumn(BUCKET, bucket).repartition(BUCKET).write.mode("overwrite")
+                 .partitionBy(BUCKET).parquet(self.batch_folder(batch_id)))
             fs.remember_made(self.batch_files(batch_id))
         return self.batch_files(batch_id)
 
@@ -211,6 +217,12 @@ class ManifestTable:
         """Rows a batch wrote (empty if it wrote none)."""
         return self._rows(self.batch_files(batch_id))
 
+    def bucket_of(self, file: str) -> str | None:
+        """The bucket whose rows a file holds, as written in its path; None if the file
+        was written without buckets."""
+        folder = file.rsplit("/", 2)[-2]
+        return folder.partition("=")[2] if folder.startswith(f"{BUCKET}=") else None
+
     def append_batch(self, df: DataFrame, batch_id: int) -> None:
         """Append a batch's rows, unless the table holds them already."""
         base = self.version()

@@ -240,6 +240,28 @@ def test_change_feed_rebuilds_the_table(spark, work, landing):
                                       (1, "u3", "inserted"), (1, None, "inserted")])
 
 
+@pytest.mark.parametrize("guarded", [False, True])
+def test_runs_replace_only_the_files_of_their_users(spark, work, landing, guarded):
+    initial = spark.createDataFrame([*((f"u{i}", "old") for i in range(300)), ("u7", "twin"), (None, "x"), (None, "x")],
+                                    "user_code string, user_name string")
+    batches = [RUN1, [("f1", 12, "u7", "seven"), ("f2", 12, "new", "n")], [("f3", 13, None, "z")], RUN2]
+    for i, batch in enumerate(batches):
+        land(landing, f"run{i}.json", [line(e) for e in batch])
+        tables = []
+        for name, buckets in (("whole", None), ("parts", 64)):
+            before = set(current_table(spark, f"{work}/{name}", guarded).live_files())
+            run_current_state(spark, landing, f"{work}/{name}", f"{work}/ck/{name}", initial=initial, guarded=guarded, buckets=buckets)
+            tables.append(current_table(spark, f"{work}/{name}", guarded))
+        assert multiset(tables[0].read().collect()) == multiset(tables[1].read().collect())
+        after = set(tables[1].live_files())
+        codes = {code for _, _, code, _ in batch}
+        new = {f for f in after - before if not f.startswith(tables[1].batch_folder(-1))}     # beside the first layout
+        assert len(after) <= 65 and 0 < len(new) <= len(codes)
+        if i:
+            assert len(before - after) <= len(codes)
+    assert multiset(tables[1].read_manifest().collect()) == multiset(tables[1].read().collect())
+
+
 def test_unused_files_are_deleted(spark, work, landing):
     for i, batch in enumerate((RUN1, RUN2)):
         land(landing, f"run{i}.json", [line(e) for e in batch])
