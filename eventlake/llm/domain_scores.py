@@ -37,6 +37,8 @@ BLOCK_TOKENS = 1 << 22
 #: Tokens of the corpora for each bucket of hashes, and the least number of buckets.
 BUCKET_TOKENS = 1 << 21
 LEAST_BUCKETS = 64
+#: Documents with about so many tokens are scored at once.
+TOKENS_AT_ONCE = 1 << 18
 #: Stands for a text's edge; no word has white space.
 _EDGE = " "
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -197,26 +199,36 @@ def _score(block: dict, answers: pa.Table, vocabulary: int, n_background: int, n
     buckets = answers.column("bucket").to_numpy()
     # Buckets of words count down from -1.
     words, pairs = np.flatnonzero(buckets < 0)[::-1], np.flatnonzero(buckets > 0)
+    sizes = answers.column("n")
+    read = lambda column, rows: np.concatenate(
+        [_unpacked(column[i].as_py(), sizes[i].as_py(), np.int64) for i in rows])
     lengths = np.array(block["lengths"], dtype=np.int64)
-    starts = np.cumsum(lengths) - lengths
-    document = np.repeat(np.arange(len(lengths)), lengths)
-    # Each text ends with the edge that precedes its first word, so that all are its own.
-    own_words, own_before = _own_counts(document, grams.tokens, grams.tokens, grams.before)
-    own_pairs, = _own_counts(document, grams.pair_of, grams.pair_of)
     in_target = np.zeros(len(lengths), dtype=np.int64)
     in_target[np.array(block["in_target"] or [], dtype=np.int64)] = 1
-    means = []
-    for name, total, own in (("target", n_target, in_target), ("background", n_background, np.ones_like(lengths))):
-        column, sizes = answers.column(name), answers.column("n")
-        read = lambda rows: np.concatenate([_unpacked(column[i].as_py(), sizes[i].as_py(), np.int64) for i in rows])
-        single, both = read(words), read(pairs)
-        others, own = total - own * lengths, own[document]
-        found = BACKOFF * (single[grams.tokens] - own * own_words + 1) / (others + vocabulary)[document]
-        found += both[grams.pair_of] - own * own_pairs
-        found /= single[grams.before] - own * own_before + BACKOFF
-        means.append(-np.add.reduceat(np.log(found, out=found), starts) / lengths)
-    return pa.Table.from_arrays([pa.array(block["doc_ids"], pa.int64()), pa.array(lengths), pa.array(means[0]),
-                                 pa.array(means[1]), pa.array(means[0] - means[1])], schema=_arrow(_SCORES))
+    models = [(total, own, read(answers.column(name), words), read(answers.column(name), pairs)) for name, total, own in (
+        ("target", n_target, in_target), ("background", n_background, np.ones_like(lengths)))]
+    losses = np.empty((2, len(lengths)))
+    ends = np.cumsum(lengths)
+    first = 0
+    while first < len(lengths):
+        # A few documents at once, so that their own counts need little memory.
+        begin = int(ends[first] - lengths[first])
+        last = max(first + 1, int(np.searchsorted(ends, begin + TOKENS_AT_ONCE, side="right")))
+        some, here = slice(first, last), slice(begin, int(ends[last - 1]))
+        document = np.repeat(np.arange(last - first), lengths[some])
+        tokens, before, pair_of = grams.tokens[here], grams.before[here], grams.pair_of[here]
+        # Each text ends with the edge that precedes its first word, so that all are its own.
+        own_words, own_before = _own_counts(document, tokens, tokens, before)
+        own_pairs, = _own_counts(document, pair_of, pair_of)
+        for loss, (total, own, single, both) in zip(losses, models):
+            others, own = total - own[some] * lengths[some], own[some][document]
+            found = BACKOFF * (single[tokens] - own * own_words + 1) / (others + vocabulary)[document]
+            found += both[pair_of] - own * own_pairs
+            found /= single[before] - own * own_before + BACKOFF
+            loss[some] = -np.add.reduceat(np.log(found), ends[some] - lengths[some] - begin) / lengths[some]
+        first = last
+    return pa.Table.from_arrays([pa.array(block["doc_ids"], pa.int64()), pa.array(lengths), pa.array(losses[0]),
+                                 pa.array(losses[1]), pa.array(losses[0] - losses[1])], schema=_arrow(_SCORES))
 
 
 def _scores(blocks: DataFrame, marked: DataFrame, others: DataFrame | None = None) -> DataFrame:

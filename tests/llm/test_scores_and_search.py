@@ -46,6 +46,7 @@ def check_scores(scores, rows, target, chosen=()):
 @pytest.mark.parametrize("block_tokens", [dm.BLOCK_TOKENS, 5])
 def test_domain_scores_match_plain_counts(spark, monkeypatch, block_tokens):
     monkeypatch.setattr(dm, "BLOCK_TOKENS", block_tokens)
+    monkeypatch.setattr(dm, "TOKENS_AT_ONCE", block_tokens)
     rows = [(i, t) for i, t, *_ in ODD] + [(50, "the cat sat on the mat"), (51, "the dog sat")]
     target = ["the cat sat", None, "on the mat the cat", "elsewhere unseen"]
     docs = documents(spark, rows)
