@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -223,6 +224,11 @@ class ManifestTable:
         folder = file.rsplit("/", 2)[-2]
         return folder.partition("=")[2] if folder.startswith(f"{BUCKET}=") else None
 
+    def batch_of(self, file: str) -> int | None:
+        """The micro-batch that wrote a file; None for a compaction."""
+        found = re.search(r"/data/batch=(-?\d+)/", file)
+        return int(found[1]) if found else None
+
     def append_batch(self, df: DataFrame, batch_id: int) -> None:
         """Append a batch's rows, unless the table holds them already."""
         base = self.version()

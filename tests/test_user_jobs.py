@@ -9,7 +9,7 @@ import os
 import pytest
 
 from eventlake.plans.current import (
-    current_table, read_audit, read_changes, run_current_state, run_summaries, stale_overwrites,
+    INITIAL_BATCH, current_table, read_audit, read_changes, run_current_state, run_summaries, stale_overwrites,
 )
 from eventlake.plans.history import HISTORY_SCHEMA, compact_history, history_table, run_history
 from eventlake.sinks import fs
@@ -255,7 +255,7 @@ def test_runs_replace_only_the_files_of_their_users(spark, work, landing, guarde
         assert multiset(tables[0].read().collect()) == multiset(tables[1].read().collect())
         after = set(tables[1].live_files())
         codes = {code for _, _, code, _ in batch}
-        new = {f for f in after - before if not f.startswith(tables[1].batch_folder(-1))}     # beside the first layout
+        new = {f for f in after - before if tables[1].batch_of(f) != INITIAL_BATCH}     # beside the first layout
         assert len(after) <= 65 and 0 < len(new) <= len(codes)
         if i:
             assert len(before - after) <= len(codes)
