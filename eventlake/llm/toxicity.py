@@ -1,18 +1,19 @@
-"""Toxicity scores from a small recurrent network.
-
-Each word of a text is described by how strongly the word itself, its first four
-and its first five characters mark toxic texts in the labelled rows, so inflected
-forms that no label covers are recognised by their stem. A
-bidirectional gated recurrent network reads overlapping windows of words, an
-attention layer pools its states, and the most toxic window gives the score of
-the text, so one insult in a very long text counts as much as in a short one.
-Everything is numpy; training needs a bounded sample of labelled rows and runs on
-Spark's driver, scoring runs on the executors over whole texts.
+"""Toxicity scores from a small recurrent network over characters and words.
+
+Each word enters as two learned numbers: the weight of the word itself, and the summed
+weights of all short character strings in it, so that new endings, prefixes or a digit
+in place of a letter leave most of a word's evidence in place. Both are learned from
+whole labelled texts: a text's label is explained by its strongest words, and
+gradients move only their weights. A bidirectional gated recurrent network reads
+overlapping windows of words, an attention layer pools its states, and the most toxic
+window gives the score of the text, so one insult in a very long text counts as much as
+in a short one. Everything is numpy; training needs a bounded sample of labelled rows and
+runs on Spark's driver, scoring runs on the executors over whole texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,16 +34,20 @@ FOLDS = 5
 WINDOW = 32
 STRIDE = 16
 HIDDEN = 4
-#: Characters (UTF-8 bytes) of a word's stems.
-STEMS = (4, 5)
-INPUTS = 1 + len(STEMS)
+INPUTS = 3
+#: Lengths of the character strings, in UTF-8 bytes; a mark before each word counts as one.
+GRAMS = (4, 5, 6)
 BUCKET_BITS = 20
-_SLICE = 1 << 20          # bytes of a text that are hashed at once
+FIRST = 0.3
+#: Steps, rate and decay of learning the weights.
+STEPS, RATE, DECAY = 4, 0.003, 0.1
+_SLICE = 1 << 20          # bytes of texts whose words are looked up at once
 _WINDOWS_AT_ONCE = 2048
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-#: Bytes that belong to words: a-z and all of non-ASCII letters.
-_IN_WORD = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
+#: Bytes that belong to words: a-z, digits and all of non-ASCII letters.
+_IN_WORD = np.array([97 <= b <= 122 or 48 <= b <= 57 or b >= 128 for b in range(256)])
+_MARK = ord("<")
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -51,8 +56,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS = _powers(_MULTIPLIER, _SLICE + 1)
-_INVERSES = _powers(_INVERSE, _SLICE + 1)
+_POWERS = _powers(_MULTIPLIER, 2 * _SLICE + 2)
+_INVERSES = _powers(_INVERSE, 2 * _SLICE + 2)
+
+
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any part follows."""
+    out = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(data * _POWERS[:len(data)], out=out[1:])
+    return out
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -60,52 +72,145 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
-def word_buckets(text: str) -> Iterable[np.ndarray]:
-    """(INPUTS, words) hash buckets of each word and of its stems.
+def _parts(texts: Iterable[str | None]) -> Iterator[list[tuple[int, bytes]]]:
+    """Texts with their numbers, about ``_SLICE`` bytes at once. Longer ones are cut
+    between words, so that memory does not follow the length of a text."""
+    waiting, held = [], 0
+    for number, text in enumerate(texts):
+        data = (text or "").lower().encode("utf-8", "surrogatepass")
+        begin = 0
+        while begin < len(data):
+            end = min(begin + _SLICE, len(data))
+            if end < len(data):
+                gaps = np.flatnonzero(~_IN_WORD[np.frombuffer(data[end - 4096:end], dtype=np.uint8)])
+                end = end - 4095 + int(gaps[-1]) if len(gaps) else end
+            if held + end - begin > _SLICE:
+                yield waiting
+                waiting, held = [], 0
+            waiting.append((number, data[begin:end]))
+            held += end - begin + 1
+            begin = end
+    if waiting:
+        yield waiting
+
+
+class Words:
+    """The words of some parts of texts, and the character strings in each different one."""
+
+    def __init__(self, parts: list[tuple[int, bytes]]):
+        data = np.frombuffer(b" ".join([b"", *(part for _, part in parts), b""]), dtype=np.uint8)
+        steps = np.diff(_IN_WORD[data].astype(np.int8))
+        first, last = np.flatnonzero(steps == 1) + 1, np.flatnonzero(steps == -1) + 1
+        ends = np.cumsum([len(part) + 1 for _, part in parts])
+        #: The text of each word, in order, and its place among the different words.
+        self.texts = np.array([number for number, _ in parts])[np.searchsorted(ends, first)]
+        sums = _sums(data)
+        self.hashes, one, self.which = np.unique((sums[last] - sums[first]) * _INVERSES[first],
+                                                 return_index=True, return_inverse=True)
+        first, sizes = first[one], (last - first)[one] + 1
+        ends = np.cumsum(sizes)
+        self.owners = np.repeat(np.arange(len(sizes)), sizes)
+        marked = data[np.arange(sizes.sum()) + np.repeat(first - 1 - ends + sizes, sizes)].copy()
+        marked[ends - sizes] = _MARK
+        sums, until, at = _sums(marked), np.repeat(ends, sizes), np.arange(len(marked))
+        grams = [at[at + n <= until] for n in GRAMS]
+        #: Buckets of all character strings, and the word that each is in.
+        self.grams = np.concatenate([_bucket((sums[i + n] - sums[i]) * _INVERSES[i] + np.uint64(n))
+                                     for i, n in zip(grams, GRAMS)])
+        self.owners = self.owners[np.concatenate(grams)]
+
 
-    Everything but letters separates words. Long texts come in several parts,
-    cut between words, so memory does not follow the length of a text.
+@dataclass
+class Weights:
+    """What words and character strings say about toxicity, by bucket."""
+
+    words: np.ndarray
+    grams: np.ndarray
+
+    def inputs(self, found: Words) -> np.ndarray:
+        """(words, INPUTS) of all words in order."""
+        grams = self.grams[found.grams]
+        total = np.bincount(found.owners, weights=grams, minlength=len(found.hashes))
+        strongest = np.zeros(len(found.hashes), dtype=grams.dtype)
+        np.maximum.at(strongest, found.owners, grams)
+        inputs = np.stack([4 * self.words[_bucket(found.hashes)], total / 2, 4 * strongest], axis=1)
+        return np.clip(inputs / 4, -1, 3).astype(np.float32)[found.which]
+
+
+def by_text(texts: list[str | None], value: Callable[[Words], np.ndarray], empty: np.ndarray) -> Iterator[np.ndarray]:
+    """``value`` of each text's words, in order."""
+    number, pieces = 0, []
+    for parts in _parts(texts):
+        found = Words(parts)
+        values = value(found)
+        cuts = np.flatnonzero(np.diff(found.texts)) + 1
+        for begin, end in zip([0, *cuts], [*cuts, len(values)]):
+            if end > begin:
+                while number < found.texts[begin]:
+                    yield np.concatenate(pieces) if pieces else empty
+                    number, pieces = number + 1, []
+                pieces.append(values[begin:end])
+    while number < len(texts):
+        yield np.concatenate(pieces) if pieces else empty
+        number, pieces = number + 1, []
+
+
+def fit_weights(texts: list[str], toxic: np.ndarray) -> Weights:
+    """Weights that explain labels by each text's strongest words.
+
+    A text's evidence is the mean of its words' weights, each counted by how much it stands
+    out (a softmax). All texts take part in each step, and steps are as long as the
+    gradient: what many toxic texts share is learned long before the accidents of one.
     """
-    data = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    begin = 0
-    while begin < len(data):
-        end = min(begin + _SLICE, len(data))
-        if end < len(data):
-            gaps = np.flatnonzero(~_IN_WORD[data[end - 4096:end]])
-            end = end - 4095 + int(gaps[-1]) if len(gaps) else end
-        part = data[begin:end]
-        begin = end
-        inside = np.zeros(len(part) + 2, dtype=np.int8)
-        inside[1:-1] = _IN_WORD[part]
-        steps = np.diff(inside)
-        first, last = np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
-        if len(first):
-            sums = np.zeros(len(part) + 1, dtype=np.uint64)
-            np.cumsum(part * _POWERS[:len(part)], out=sums[1:])
-            ends = np.stack([last, *(np.minimum(first + n, last) for n in STEMS)])
-            yield _bucket((sums[ends] - sums[first]) * _INVERSES[first])
-
-
-def fit_evidence(texts: list[str], toxic: np.ndarray) -> np.ndarray:
-    """(INPUTS, buckets): how many toxic texts a word or stem occurs in, beyond
-    chance, as a standard score. What only a few texts have scores low even if
-    all of them are toxic."""
-    seen = np.zeros((2, INPUTS, 1 << BUCKET_BITS), dtype=np.float32)
-    for text, label in zip(texts, toxic):
-        parts = list(word_buckets(text))
-        if parts:
-            for kind, buckets in enumerate(np.concatenate(parts, axis=1)):
-                seen[int(label), kind, np.unique(buckets)] += 1
-    share = min(max(toxic.mean(), 1e-6), 1 - 1e-6) if len(toxic) else 0.5
-    total = seen.sum(axis=0)
-    score = (seen[1] - total * share) / np.sqrt(total * share * (1 - share) + 1)
-    return np.clip(score / 8, -0.5, 2)
-
-
-def evidence_in(text: str, evidence: np.ndarray) -> np.ndarray:
-    """(words, INPUTS) evidence of a text's words in their order."""
-    parts = [np.take_along_axis(evidence, buckets, axis=1).T for buckets in word_buckets(text)]
-    return np.concatenate(parts) if parts else np.zeros((0, INPUTS), dtype=np.float32)
+    hashes, sizes, grams, owners, in_text = [], [], [], [], []
+    known = np.zeros(0, dtype=np.uint64)
+    for parts in _parts(texts):
+        found = Words(parts)
+        new = ~np.isin(found.hashes, known)
+        place = np.cumsum(new) - 1 + len(known)
+        chosen = new[found.owners]
+        grams.append(found.grams[chosen])
+        owners.append(place[found.owners[chosen]])
+        known = np.concatenate([known, found.hashes[new]])
+        pairs = np.unique(found.texts.astype(np.int64) << 32 | found.which)
+        in_text.append(np.stack([pairs >> 32, found.hashes[pairs & 0xFFFFFFFF].view(np.int64)]))
+    weights = Weights(np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS))
+    if not len(known):
+        return weights
+    grams, owners = np.concatenate(grams), np.concatenate(owners)
+    text, word = np.concatenate(in_text, axis=1)
+    order = np.argsort(known)
+    word = order[np.searchsorted(known[order], word.view(np.uint64))]
+    begins = np.flatnonzero(np.append(True, np.diff(text) > 0))
+    labels, text = toxic[text[begins]], np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(text))))
+    buckets = _bucket(known)
+    speed = [np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)]
+    bias = bias_speed = 0.0
+    bias -= 3
+    rate = RATE * min(TRAINING_ROWS / len(labels), 16)     # few texts teach nearly as much as many
+    # The first step starts from equal words. It is scaled by how much each slope varies
+    # from text to text, so that common strings don't outrun telling ones.
+    rest = labels.mean() - labels
+    by_word, texts_with = np.bincount(word, weights=rest[text]), np.bincount(word)
+    for weight, places, slopes, counts in ((weights.words, buckets, by_word, texts_with),
+                                           (weights.grams, grams, by_word[owners], texts_with[owners])):
+        spread = np.bincount(places, weights=counts, minlength=len(weight)) * rest.var() + 1
+        weight -= FIRST * np.bincount(places, weights=slopes, minlength=len(weight)) / np.sqrt(spread)
+    for _ in range(STEPS):
+        strength = weights.words[buckets] + np.bincount(owners, weights=weights.grams[grams], minlength=len(known))
+        strength = strength[word]
+        share = np.exp(strength - np.maximum.reduceat(strength, begins)[text])
+        share /= np.add.reduceat(share, begins)[text]
+        slope = _sigmoid(bias + np.add.reduceat(share * strength, begins)) - labels
+        by_word = np.bincount(word, weights=slope[text] * share, minlength=len(known))
+        for weight, moved, places, slopes in ((weights.words, speed[0], buckets, by_word),
+                                              (weights.grams, speed[1], grams, by_word[owners])):
+            moved *= 0.9
+            moved -= rate * (np.bincount(places, weights=slopes, minlength=len(weight)) + DECAY * weight)
+            weight += moved
+        bias_speed = 0.9 * bias_speed - 0.01 * rate * slope.sum()
+        bias += bias_speed
+    return weights
 
 
 def windows_of(found: np.ndarray) -> np.ndarray:
@@ -211,12 +316,11 @@ class Network:
 
 @dataclass
 class ToxicityModel:
-    evidence: np.ndarray
+    weights: Weights
     network: Network
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
         """0 to 1 for each text: its most toxic window. NULL counts as empty."""
-        best: list[float] = []
         waiting: list[np.ndarray] = []
         owners: list[np.ndarray] = []
 
@@ -230,8 +334,8 @@ class ToxicityModel:
         texts = list(texts)
         scores = np.full(len(texts), -np.inf)
         held = 0
-        for i, text in enumerate(texts):
-            windows = windows_of(evidence_in(text or "", self.evidence))
+        for i, found in enumerate(by_text(texts, self.weights.inputs, _NOTHING)):
+            windows = windows_of(found)
             for begin in range(0, len(windows), _WINDOWS_AT_ONCE):
                 part = windows[begin:begin + _WINDOWS_AT_ONCE]
                 waiting.append(part)
@@ -244,18 +348,19 @@ class ToxicityModel:
         return _sigmoid(scores)
 
 
+_NOTHING = np.zeros((0, INPUTS), dtype=np.float32)
+
+
 def _one_of_each_group(texts: list[str]) -> list[int]:
     """Positions of texts that are not near-copies of an earlier one: they share
     no minimum of three hash orders over their words. Copies would make the words
     of one text look like words of many."""
     seen: list[set[int]] = [set(), set(), set()]
     kept = []
-    for i, text in enumerate(texts):
-        parts = [buckets[0] for buckets in word_buckets(text)]
-        if not parts:
+    for i, words in enumerate(by_text(texts, lambda w: w.hashes[w.which], np.zeros(0, dtype=np.uint64))):
+        if not len(words):
             continue
-        words = np.concatenate(parts).astype(np.uint64)
-        pairs = words[:-1] * np.uint64(1 << BUCKET_BITS) + words[1:] if len(words) > 1 else words
+        pairs = words[:-1] * np.uint64(3) + words[1:] if len(words) > 1 else words
         lows = [int((pairs * np.uint64(m)).min()) for m in (_MULTIPLIER, _INVERSE, 0xC2B2AE3D27D4EB4F)]
         if not any(low in s for low, s in zip(lows, seen)):
             kept.append(i)
@@ -267,20 +372,20 @@ def _one_of_each_group(texts: list[str]) -> list[int]:
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fits a model to labelled texts (1: toxic); the result is reproducible.
 
-    The network learns from evidence that the other half of the texts gave, so
-    it sees how far evidence can be trusted on new texts. From each text it gets
-    the window with the most evidence, and one other of a clean text.
+    The network learns from weights that the other half of the texts gave, so
+    it sees how far they can be trusted on new texts. From each text it gets
+    the window with the strongest word, and one other of a clean text.
     """
     kept = _one_of_each_group(texts)
     texts = [texts[i] for i in kept]
     labels = np.array([toxic[i] for i in kept], dtype=np.float32)
     half = np.arange(len(texts)) % 2
     windows, targets = [np.zeros((WINDOW, INPUTS), dtype=np.float32)], [0.0]
-    halves = [fit_evidence([t for t, s in zip(texts, half) if s != side], labels[half != side])
-              for side in (0, 1)]
+    halves = [fit_weights([t for t, s in zip(texts, half) if s != side], labels[half != side]) for side in (0, 1)]
     for side, other in enumerate(halves):
-        for i in np.flatnonzero(half == side):
-            found = windows_of(evidence_in(texts[i], other))
+        here = np.flatnonzero(half == side)
+        for i, inputs in zip(here, by_text([texts[i] for i in here], other.inputs, _NOTHING)):
+            found = windows_of(inputs)
             strength = found.max(axis=(1, 2))
             top = int(strength.argmax())
             if labels[i] == 0 or strength[top] > 0.25:
@@ -292,7 +397,8 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     network = Network()
     epochs = int(np.clip(100_000 // len(windows), 4, 60))
     network.fit(np.stack(windows), np.array(targets, dtype=np.float32), epochs)
-    return ToxicityModel((halves[0] + halves[1]) / 2, network)
+    one, two = halves
+    return ToxicityModel(Weights((one.words + two.words).astype(np.float32) / 2, (one.grams + two.grams).astype(np.float32) / 2), network)
 
 
 def held_out(doc_id: Column) -> Column:

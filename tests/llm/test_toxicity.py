@@ -90,3 +90,22 @@ def test_held_out_rows_never_train(spark):
     assert 20 <= len(sample) <= 100
     assert all(zlib.crc32(str(i).encode()) % 5 for i in sample["doc_id"])
     assert documents(spark, []).where(tx.held_out(F.col("doc_id"))).count() == 0
+
+
+def test_changed_insults_are_found(model):
+    """Forms that no label covers: changed at the start, with a digit, inside a compound."""
+    clean = next(t for _, t, y in labelled(30, 6) if not y)
+    changed = ["xgrobnik", "rgrobnik", "grobn1k", "snarl0p", "snarloppy", "kasnarlop"]
+    scores = dict(zip(changed, model.score([f"{clean} {word} {clean}" for word in changed])))
+    assert all(s > 0.5 for s in scores.values()), scores
+    assert model.score([clean])[0] < 0.5
+
+
+def test_words_keep_their_texts_and_strings():
+    texts = ["One two", "", None, " \n", "two m0re", "é two"]
+    hashes = list(tx.by_text(texts, lambda w: w.hashes[w.which], np.zeros(0, dtype=np.uint64)))
+    assert [len(h) for h in hashes] == [2, 0, 0, 0, 2, 2]
+    assert hashes[0][1] == hashes[4][0] == hashes[5][1] and len(set(np.concatenate(hashes).tolist())) == 4
+    found = tx.Words([(0, b"abcde abcde xy")])
+    size = lambda word: sum(max(0, len(word) + 2 - n) for n in tx.GRAMS)
+    assert sorted(np.bincount(found.owners, minlength=2).tolist()) == sorted([size("abcde"), size("xy")])
