@@ -147,9 +147,9 @@ def run_current_state(spark: SparkSession, landing: str, root: str, checkpoint:
              .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "user_code", "change",
                      F.col("old_value").alias("old_name"), F.col("new_value").alias("new_name"))
              .write.mode("overwrite").parquet(changes))
-        if not table.is_committed(batch_id):
-            table.write_batch(upsert(target, winners, ["user_code"], when), batch_id, bucket)
-        table.publish([*untouched, *table.batch_files(batch_id)], base, batch_id)
+        files = (table.batch_files(batch_id) if table.is_committed(batch_id)
+                 else table.write_batch(upsert(target, winners, ["user_code"], when), batch_id, bucket))
+        table.publish([*untouched, *files], base, batch_id)
         if on_batch_written is not None:
             on_batch_written(batch_id)
 
