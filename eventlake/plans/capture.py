@@ -55,7 +55,16 @@ def capture_stream(records: DataFrame, schemas: SubjectSchemas,
 def run_capture(spark: SparkSession, records: DataFrame, schemas: SubjectSchemas,
                 staging: str, checkpoint: str, dedup_horizon: str | None = None,
                 files_per_date: int | None = None) -> RunResult:
-    """One capture run over everything available in ``records``.
+    """One capture run over everything available in ``records``."""
+    use_streaming_defaults(spark)
+    return run_captured(spark, capture_stream(records, schemas, dedup_horizon), staging, checkpoint,
+                        files_per_date)
+
+
+def run_captured(spark: SparkSession, events: DataFrame, staging: str, checkpoint: str,
+                 files_per_date: int | None = None, offsets_per_file: int | None = None) -> RunResult:
+    """One run over what is new in ``events``, a :func:`capture_stream`. A session that
+    runs the job again and again builds that stream once.
 
     The result's ``state_rows_updated`` counts the ids first seen in this
     run, which is the number of staging rows it wrote. By default every
@@ -63,13 +72,16 @@ def run_capture(spark: SparkSession, records: DataFrame, schemas: SubjectSchemas
     spread over many dates give many small files, which consolidation
     later packs); ``files_per_date`` clusters each date's rows into that
     many writers instead, at the cost of one more shuffle.
+    ``offsets_per_file`` gives each date one writer for so many offsets of all the
+    topic's partitions: late events stay together, and a busy day still has many writers.
     """
     use_streaming_defaults(spark)
-    stream = capture_stream(records, schemas, dedup_horizon)
     if files_per_date:
-        stream = stream.repartition(
+        events = events.repartition(
             "date", F.pmod(F.xxhash64("id"), F.lit(files_per_date)))
-    writer = partitioned_parquet_sink(stream, staging, ["date"], checkpoint)
+    elif offsets_per_file:
+        events = events.repartition("date", F.floor(F.col("offset") / offsets_per_file))
+    writer = partitioned_parquet_sink(events, staging, ["date"], checkpoint)
     return run_available(writer)
 
 

@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from eventlake.functions.payloads import SubjectSchemas
-from eventlake.plans.capture import archived_topic, capture_events, read_zone, run_capture, staging_schema
+from eventlake.plans.capture import (
+    archived_topic, capture_events, capture_stream, read_zone, run_capture, run_captured, staging_schema)
 from eventlake.plans.consolidate import read_date_range, run_consolidate
 from eventlake.plans.report import latest_totals, read_changelog, run_report
 from eventlake.sources.topic import RECORD_SCHEMA
@@ -173,3 +174,19 @@ def spark_path(work):
     path = Path(work.removeprefix("file:")) / "input"
     path.mkdir(parents=True, exist_ok=True)
     return path
+
+
+def test_runs_of_one_stream_write_a_file_for_each_date_and_range_of_offsets(spark, work):
+    rows = [rec(i, f"e{i}", f"2024-03-{1 + i % 10:02d}T10:00:00Z", BODIES[(1, 341)]) for i in range(400)]
+    land(spark, f"{work}/landing", rows[:200])
+    events = capture_stream(archived_topic(spark, f"{work}/landing"), SCHEMAS)
+    run = lambda: run_captured(spark, events, f"{work}/staging", f"{work}/ck/capture", offsets_per_file=100)
+    assert run().state_rows_updated == 200
+    land(spark, f"{work}/landing", rows[150:])
+    assert run().state_rows_updated == 200
+    assert run().batches == 0
+    found = (read_zone(spark, f"{work}/staging", SCHEMAS).groupBy("date", F.floor(F.col("offset") / 100))
+             .agg(F.countDistinct("id").alias("ids"), F.count("payload.data.product_code").alias("decoded"),
+                  F.countDistinct("_metadata.file_path").alias("files")).collect())
+    assert sum(r["ids"] for r in found) == sum(r["decoded"] for r in found) == 400
+    assert len(found) == 10 * 4 and all(r["files"] == 1 for r in found)
