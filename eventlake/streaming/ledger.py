@@ -72,7 +72,9 @@ def file_sizes_by_run(rows: DataFrame, by: str, ledger: DataFrame) -> DataFrame:
     and the fewest and most rows in one of the files."""
     # Two writers' paths may differ in their first part; folder and name identify a file.
     name = lambda path: F.regexp_extract(path, "[^/]+/[^/]+$", 0).alias("file")
-    files = rows.groupBy(name(F.col("_metadata.file_path")), by).agg(F.count("*").alias("n"))
+    # Paths are cut once a file, not once a row.
+    files = (rows.groupBy(F.col("_metadata.file_path").alias("path"), by).agg(F.count("*").alias("n"))
+             .select(name(F.col("path")), by, "n"))
     return (files.join(ledger.select("first_batch", F.explode("files").alias("path")).select("first_batch", name(F.col("path"))), "file")
             .groupBy("first_batch", by).agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_files"),
                                             F.min("n").alias("min_file_rows"), F.max("n").alias("max_file_rows")))
